@@ -50,7 +50,7 @@ def int64_text(c: Column | str) -> Column:
 def us_date(c: Column | str) -> Column:
     """A real calendar date written exactly ``MM/DD/YYYY``, as a date; otherwise null."""
     c = _col(c)
-    return F.when(c.rlike(US_DATE_TEXT), F.try_to_date(c, F.lit("MM/dd/yyyy")))
+    return F.when(c.rlike(US_DATE_TEXT), F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def text_timestamp(c: Column | str, ntz: bool = False) -> Column:
