@@ -162,16 +162,20 @@ def device_day_arrays_from(docs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
-_VALID = "(json_valid(device) AND json_type(device) = 'OBJECT')"
+# Reference SQL (DuckDB dialect) used by the test-suite. ``v`` is the device text when it is
+# one complete JSON object, else null; it is derived in two steps so that no JSON function
+# ever sees malformed text.
+_SAFE_FEED = """(
+  SELECT id, device, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS v
+  FROM (SELECT id, device, CASE WHEN json_valid(device) THEN device END AS j FROM device_feed))"""
 
 
 def _field(name: str, kind: str) -> str:
     if kind == "long":
-        return (f"CASE WHEN {_VALID} AND json_type(device, '$.{name}') IN ('BIGINT', 'UBIGINT') "
-                f"THEN CAST(json_extract(device, '$.{name}') AS BIGINT) END")
-    return (f"CASE WHEN {_VALID} AND json_type(device, '$.{name}') = 'VARCHAR' "
-            f"THEN json_extract_string(device, '$.{name}') END")
+        return (f"CASE WHEN json_type(v, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+                f"THEN CAST(json_extract(v, '$.{name}') AS BIGINT) END")
+    return (f"CASE WHEN json_type(v, '$.{name}') = 'VARCHAR' "
+            f"THEN json_extract_string(v, '$.{name}') END")
 
 
 _KINDS = {"battery_level": "long", "c02_level": "long", "cca3": "text", "cn": "text",
@@ -179,22 +183,20 @@ _KINDS = {"battery_level": "long", "c02_level": "long", "cca3": "text", "cn": "t
           "temp": "long", "timestamp": "long"}
 
 PARSED_DEVICES_SQL = "SELECT id, " + ", ".join(
-    f"{_field(k, v)} AS {k}" if k != "timestamp" else f"to_timestamp({_field(k, v)}) AS {k}"
+    f"{_field(k, v)} AS {k}" if k != "timestamp" else f"make_timestamp({_field(k, v)} * 1000000) AS {k}"
     for k, v in _KINDS.items()
-) + " FROM device_feed"
+) + f" FROM {_SAFE_FEED}"
 
 DEVICE_FEED_QUARANTINE_SQL = f"""
 SELECT id, reason FROM (
   SELECT id,
     CASE WHEN device IS NULL THEN 'null_payload'
          WHEN trim(device) = '' THEN 'empty_payload'
-         WHEN NOT coalesce({_VALID}, false) THEN 'malformed'
-         WHEN json_type(device, '$.device_id') NOT IN ('BIGINT', 'UBIGINT')
-              OR json_type(device, '$.device_id') IS NULL THEN 'no_device_id'
-         WHEN json_type(device, '$.timestamp') NOT IN ('BIGINT', 'UBIGINT')
-              OR json_type(device, '$.timestamp') IS NULL THEN 'no_timestamp'
+         WHEN v IS NULL THEN 'malformed'
+         WHEN coalesce(json_type(v, '$.device_id') NOT IN ('BIGINT', 'UBIGINT'), true) THEN 'no_device_id'
+         WHEN coalesce(json_type(v, '$.timestamp') NOT IN ('BIGINT', 'UBIGINT'), true) THEN 'no_timestamp'
     END AS reason
-  FROM device_feed)
+  FROM {_SAFE_FEED})
 WHERE reason IS NOT NULL
 """
 
@@ -213,10 +215,10 @@ WHERE rn = 1
 
 DEVICE_JSON_PATHS_SQL = f"""
 SELECT id,
-  json_extract_string(v, '$.device_type') AS device_type,
-  json_extract_string(v, '$.ip') AS ip,
-  json_extract_string(v, '$.cca3') AS cca3
-FROM (SELECT id, CASE WHEN json_valid(device) THEN device END AS v FROM device_feed)
+  json_extract_string(j, '$.device_type') AS device_type,
+  json_extract_string(j, '$.ip') AS ip,
+  json_extract_string(j, '$.cca3') AS cca3
+FROM (SELECT id, CASE WHEN json_valid(device) THEN device END AS j FROM device_feed)
 """
 
 

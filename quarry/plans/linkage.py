@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.closure import connected_components
 from quarry.operators.profile import column_profile, summary_long, unpivot_metrics
-from quarry.sources.files import csv_scan_typed, read_table
+from quarry.sources.files import csv_scan_typed, csv_sink, read_table
 
 CMP = [
     "cmp_fname_c1", "cmp_fname_c2", "cmp_lname_c1", "cmp_lname_c2", "cmp_sex", "cmp_bd",
@@ -56,7 +56,7 @@ def match_scores_profile_by_label(spark: SparkSession, folder: str) -> DataFrame
 
 def export_pairs(df: DataFrame, path: str, files: int = 10) -> None:
     """Write rows as headerless CSV spread evenly (round-robin) over exactly ``files`` files."""
-    df.repartition(files).write.mode("overwrite").csv(path, header=False)
+    csv_sink(df.repartition(files), path, header=False, mode="overwrite")
 
 
 def summarize_and_export(df: DataFrame, export_path: str, by_label_path: str) -> DataFrame:

@@ -29,7 +29,8 @@ START, END = "start_dt", "end_dt"
 class Scd2Config:
     """Settings of one SCD2 merge run, read from a JSON file at start.
 
-    ``gap`` is an interval text such as ``"1 hour"``.
+    ``gap`` is an interval text such as ``"1 hour"``; ``null_value`` is the files' null
+    marker, if they have one.
     """
 
     history_path: str
@@ -43,6 +44,7 @@ class Scd2Config:
     end: str = END
     open_end: str = OPEN_END
     gap: str = "1 hour"
+    null_value: str | None = None
 
     @classmethod
     def from_file(cls, path: str) -> Scd2Config:
@@ -69,8 +71,8 @@ def run_scd2_job(spark: SparkSession, config_path: str) -> DataFrame:
     out = cfg.output_path.rstrip("/")
     if out in {cfg.history_path.rstrip("/"), cfg.snapshot_path.rstrip("/")}:
         raise ValueError("the merged history must be written to a new location")
-    history = delimited_scan(spark, cfg.history_path, cfg.format, cfg.sep, cfg.header)
-    snapshot = delimited_scan(spark, cfg.snapshot_path, cfg.format, cfg.sep, cfg.header)
+    history = delimited_scan(spark, cfg.history_path, cfg.format, cfg.sep, cfg.header, cfg.null_value)
+    snapshot = delimited_scan(spark, cfg.snapshot_path, cfg.format, cfg.sep, cfg.header, cfg.null_value)
     cols = (cfg.start, cfg.end)
     merged = scd2_merge(
         with_timestamps(history, cols),

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quarry.functions.parse import decimal_amount, is_blank, name_key, us_date
 from quarry.operators import relational as rel
-from quarry.sources.files import csv_scan, parquet_sink, read_table
+from quarry.sources.files import csv_scan, csv_sink, parquet_sink, read_table
 
 PHYSICIAN = "Physician_Profile_ID"
 DATE = "Date_of_Payment"
@@ -64,14 +64,20 @@ def typed_payments(raw: DataFrame) -> DataFrame:
     return rel.conform_schema(renamed, PAYMENT_RECORD)
 
 
-def export_typed_payments(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+def export_typed_payments(
+    spark: SparkSession, csv_path: str, out_path: str, null_value: str | None = None
+) -> DataFrame:
     """Read payment CSV (header, all text), bind it to the typed record, register it as the
     ``payments_typed`` view for the SQL reports, and write it as CSV with a header,
-    overwriting ``out_path``. Returns the typed rows."""
-    typed = typed_payments(csv_scan(spark, csv_path))
+    overwriting ``out_path``. Returns the exported rows read back. ``null_value`` is the
+    feed's null marker, used for reading and writing."""
+    typed = typed_payments(csv_scan(spark, csv_path, null_value))
     typed.createOrReplaceTempView(TYPED_VIEW)
-    typed.write.mode("overwrite").csv(out_path, header=True)
-    return spark.read.schema(PAYMENT_RECORD).csv(out_path, header=True)
+    csv_sink(typed, out_path, header=True, mode="overwrite", null_value=null_value)
+    reader = spark.read.schema(PAYMENT_RECORD).option("header", True)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(out_path)
 
 
 def top_natures_by_count_sql(spark: SparkSession, view: str = TYPED_VIEW, k: int = 5) -> DataFrame:
@@ -87,9 +93,11 @@ def top_natures_by_count_sql(spark: SparkSession, view: str = TYPED_VIEW, k: int
     )
 
 
-def append_and_count(spark: SparkSession, csv_path: str, parquet_folder: str) -> DataFrame:
+def append_and_count(
+    spark: SparkSession, csv_path: str, parquet_folder: str, null_value: str | None = None
+) -> DataFrame:
     """Append payment CSV lines (all text) to a Parquet folder, then count what it holds."""
-    parquet_sink(csv_scan(spark, csv_path), parquet_folder, mode="append")
+    parquet_sink(csv_scan(spark, csv_path, null_value), parquet_folder, mode="append")
     return spark.read.parquet(parquet_folder).agg(F.count(F.lit(1)).alias("rows"))
 
 

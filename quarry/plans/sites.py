@@ -158,14 +158,18 @@ def site_dc_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) used by the test-suite.
-_OK = "(json_valid(body) AND json_type(body) = 'OBJECT')"
+_OK = "(b IS NOT NULL)"
+# Documents whose body is one complete JSON object, as ``b`` (null otherwise); derived in two
+# steps so that no JSON function ever sees malformed text.
+_SAFE_DOCS = """(
+  SELECT doc_id, body, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS b
+  FROM (SELECT doc_id, body, CASE WHEN json_valid(body) THEN body END AS j FROM site_docs))"""
 
 
-def _entries(table: str = "site_docs") -> str:
+def _entries(table: str = _SAFE_DOCS) -> str:
     return f"""
-SELECT doc_id, json_extract_string(body, '$.dc_id') AS dc_id, e.key AS sensor_key, e.value AS child
-FROM {table}, json_each(json_extract(body, '$.source')) AS e
-WHERE {_OK} AND json_type(body, '$.source') = 'OBJECT'
+SELECT doc_id, json_extract_string(b, '$.dc_id') AS dc_id, e.key AS sensor_key, e.value AS child
+FROM {table}, json_each(CASE WHEN json_type(b, '$.source') = 'OBJECT' THEN json_extract(b, '$.source') END) AS e
 """
 
 
@@ -207,25 +211,25 @@ SELECT doc_id,
   count(DISTINCT k) FILTER (WHERE regexp_full_match(k, '-?[0-9]+') AND TRY_CAST(k AS INTEGER) IS NOT NULL)
     AS numeric_keys,
   count(DISTINCT k) AS keys
-FROM (SELECT DISTINCT doc_id, body FROM site_docs WHERE {_OK} AND json_type(body, '$.source') = 'OBJECT')
-LEFT JOIN LATERAL unnest(json_keys(body, '$.source')) AS t(k) ON true
+FROM (SELECT DISTINCT doc_id, b FROM {_SAFE_DOCS} WHERE {_OK} AND json_type(b, '$.source') = 'OBJECT')
+LEFT JOIN LATERAL unnest(json_keys(b, '$.source')) AS t(k) ON true
 GROUP BY doc_id
 """
 
 SITE_DOCS_MULTILINE_READ_SQL = f"""
-SELECT doc_id, json_extract_string(body, '$.dc_id') AS dc_id,
-       json_extract_string(body, '$.status') AS status,
-       CASE WHEN json_type(body, '$.source') = 'OBJECT'
-            THEN CAST(len(json_keys(body, '$.source')) AS INTEGER) END AS sensors
-FROM (SELECT DISTINCT doc_id, body FROM site_docs) WHERE {_OK}
+SELECT doc_id, json_extract_string(b, '$.dc_id') AS dc_id,
+       json_extract_string(b, '$.status') AS status,
+       CASE WHEN json_type(b, '$.source') = 'OBJECT'
+            THEN CAST(len(json_keys(b, '$.source')) AS INTEGER) END AS sensors
+FROM (SELECT DISTINCT doc_id, b FROM {_SAFE_DOCS}) WHERE {_OK}
 """
 
 SITE_DC_SENSOR_STATS_SQL = f"""
-WITH d AS (SELECT DISTINCT doc_id, body FROM site_docs WHERE {_OK}),
+WITH d AS (SELECT DISTINCT doc_id, b FROM {_SAFE_DOCS} WHERE {_OK}),
 s AS (
   SELECT doc_id, {_child('temp', 'long')} AS temp, {_child('c02_level', 'long')} AS c02
   FROM ({_entries("d")}))
-SELECT json_extract_string(d.body, '$.dc_id') AS dc_id, count(DISTINCT d.doc_id) AS docs,
+SELECT json_extract_string(d.b, '$.dc_id') AS dc_id, count(DISTINCT d.doc_id) AS docs,
        count(s.doc_id) AS readings, avg(s.temp) AS avg_temp, max(s.c02) AS max_c02
 FROM d LEFT JOIN s ON s.doc_id = d.doc_id
 GROUP BY 1

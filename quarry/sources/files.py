@@ -18,9 +18,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header line; every column is read as text."""
-    return spark.read.csv(path, header=True, inferSchema=False)
+def csv_scan(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """CSV with a header line; every column is read as text.
+
+    With a ``null_value`` marker (such as ``\\N``), only that marker reads as null and a
+    quoted empty field stays an empty string; by default both read as null.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
 
 
 def csv_scan_inferred(
@@ -48,16 +55,19 @@ def csv_scan_typed(
 
 
 def delimited_scan(
-    spark: SparkSession, path: str, fmt: str = "csv", sep: str = "|", header: bool = True
+    spark: SparkSession, path: str, fmt: str = "csv", sep: str = "|", header: bool = True,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Delimited text (pipe by default) with or without a header, all columns as text."""
-    return (
+    reader = (
         spark.read.format(fmt)
         .option("sep", sep)
         .option("header", header)
         .option("inferSchema", False)
-        .load(path)
     )
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.load(path)
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -93,9 +103,22 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Write CSV; ``mode='errorifexists'`` refuses to touch an existing folder."""
-    df.write.csv(path, mode=mode, header=header)
+def csv_sink(
+    df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
+    null_value: str | None = None,
+) -> None:
+    """Write CSV; ``mode='errorifexists'`` refuses to touch an existing folder.
+
+    Values are written exactly: Spark's CSV writer would otherwise strip leading and
+    trailing blanks from text. With ``null_value`` nulls are written as that marker, so
+    they stay distinct from empty strings.
+    """
+    writer = df.write.option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    )
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path, mode=mode, header=header)
 
 
 def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], fmt: str = "csv") -> None:
