@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.json import is_json_object, parse_object
 from quarry.functions.parse import is_blank
+from quarry.operators.nested import json_array_to_rows, json_extract_paths
 from quarry.sources.files import read_table, single_file_sink
 
 # Declared payload schema; timestamp is read as an integer and converted below.
@@ -72,11 +73,8 @@ def device_feed_roundtrip_flatten(spark: SparkSession, folder: str) -> DataFrame
 
 def device_json_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level device_type, ip and cca3 as text, pulled by JSON path without a schema."""
-    d = F.col("device")
-    return feed(spark, folder).select(
-        "id",
-        *[F.get_json_object(d, f"$.{k}").alias(k) for k in ("device_type", "ip", "cca3")],
-    )
+    paths = {k: f"$.{k}" for k in ("device_type", "ip", "cca3")}
+    return json_extract_paths(feed(spark, folder), "device", paths, keep=["id"])
 
 
 def device_latest_per_device(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,16 +144,9 @@ def device_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("id", "reason")
 
 
-def json_array_rows(docs: DataFrame, key: str, text: str, element_schema: str) -> DataFrame:
-    """One row per element of a top-level JSON array: the key, the 0-based ``pos`` and the
-    element's fields under ``element_schema``."""
-    arr = F.from_json(F.col(text), f"array<struct<{element_schema}>>")
-    return docs.select(key, F.posexplode(arr).alias("pos", "e")).select(key, "pos", "e.*")
-
-
 def device_day_arrays_from(docs: DataFrame) -> DataFrame:
     """Rows of day documents (``day``, ``readings`` holding a JSON array of device objects)."""
-    rows = json_array_rows(docs, "day", "readings", "device_id bigint, timestamp bigint")
+    rows = json_array_to_rows(docs, "readings", "device_id bigint, timestamp bigint", keep=["day"])
     return rows.select(
         "day", F.col("pos").cast("int").alias("pos"), "device_id",
         F.timestamp_seconds("timestamp").alias("timestamp"),

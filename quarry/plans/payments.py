@@ -14,6 +14,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quarry.functions.parse import decimal_amount, is_blank, name_key, us_date
 from quarry.operators import relational as rel
+from quarry.operators.layout import size_based_salt, uniform_from_hash
+from quarry.operators.nested import composite_id
 from quarry.sources.files import csv_scan, csv_sink, parquet_sink, read_table
 
 PHYSICIAN = "Physician_Profile_ID"
@@ -266,29 +268,18 @@ def physician_payment_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def salt_uniform(seed: int, *cols: str) -> F.Column:
-    """A uniform value in [0, 1) from a seeded hash of the row's columns.
-
-    Unlike ``rand(seed)`` it does not depend on how rows are partitioned, so reruns give
-    the same values.
-    """
-    h = F.xxhash64(F.lit(seed), *cols)
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-
-
 def payments_country_salt_buckets(
     spark: SparkSession, folder: str, rows_per_bucket: int = 10, seed: int = 10
 ) -> DataFrame:
     """Tag each line with a sub-bucket of its country holding about ``rows_per_bucket`` rows.
 
-    bucket = floor(u * country_rows / rows_per_bucket) with a repeatable uniform ``u``;
-    lines without a country drop out.
+    bucket = floor(u * country_rows / rows_per_bucket) with a repeatable uniform ``u`` drawn
+    from a seeded hash of the line; lines without a country drop out.
     """
     raw = raw_payments(spark, folder).select("record_id", COUNTRY)
-    sized = rel.join_group_size(raw, [COUNTRY], name="country_rows")
-    u = salt_uniform(seed, "record_id", COUNTRY)
-    bucket = F.floor(u * F.col("country_rows") / F.lit(rows_per_bucket)).cast("int")
-    return sized.select("record_id", COUNTRY, "country_rows", bucket.alias("bucket"))
+    u = uniform_from_hash(seed, "record_id", COUNTRY)
+    salted = size_based_salt(raw, [COUNTRY], rows_per_bucket, u=u, size_name="country_rows")
+    return salted.select("record_id", COUNTRY, "country_rows", "bucket")
 
 
 def payment_reasons(raw: DataFrame) -> F.Column:
@@ -331,9 +322,8 @@ def payments_validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def with_composite_id(typed: DataFrame) -> DataFrame:
     """``_id`` = physician_id, date_payment and record_id joined with ``_``; a null part is
     written ``null``. record_id is then dropped."""
-    parts = [F.coalesce(F.col(c), F.lit("null")) for c in ("physician_id", "date_payment", "record_id")]
     return typed.select(
-        F.concat_ws("_", *parts).alias("_id"),
+        composite_id(["physician_id", "date_payment", "record_id"]).alias("_id"),
         "physician_id", "date_payment", "payer", "amount", "Physician_Specialty", "Nature_of_payment",
     )
 

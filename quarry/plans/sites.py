@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.json import is_json_object, object_entries
-from quarry.functions.parse import SIGNED_INT_TEXT
+from quarry.operators.nested import count_numeric_keys
 from quarry.sources.files import read_table
 
 # Child record with position as a struct (the declared schema of the sensor documents).
@@ -90,11 +90,6 @@ def site_source_dynamic_children(spark: SparkSession, folder: str) -> DataFrame:
     return e.select("doc_id", "sensor_key", "child", "c.id", "c.temp")
 
 
-def numeric_key(k: Column) -> Column:
-    """True for a key that is an optional minus and digits within the signed 32-bit range."""
-    return k.rlike(r"^-?[0-9]+\z") & k.try_cast("int").isNotNull()
-
-
 def site_source_numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: distinct source keys that are 32-bit integers, and all distinct keys."""
     d = docs(spark, folder).dropDuplicates(["doc_id"])
@@ -102,7 +97,7 @@ def site_source_numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
     ok = is_json_object("body") & keys.isNotNull()
     return d.filter(ok).select(
         "doc_id",
-        F.size(F.filter(keys, numeric_key)).cast("bigint").alias("numeric_keys"),
+        count_numeric_keys(source_text()).cast("bigint").alias("numeric_keys"),
         F.size(keys).cast("bigint").alias("keys"),
     )
 
