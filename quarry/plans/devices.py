@@ -58,8 +58,8 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed readings with copies (same id) removed."""
-    return parse_devices(feed(spark, folder).dropDuplicates(["id"]))
+    """Parsed readings with copies (same id, hence same text) removed before parsing."""
+    return parse_devices(feed(spark, folder).select("id", "device").distinct())
 
 
 def device_feed_roundtrip_flatten(spark: SparkSession, folder: str) -> DataFrame:

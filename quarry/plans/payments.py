@@ -46,10 +46,15 @@ def raw_payments(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "payments")
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Remove exact repeated lines. Copies share ``record_id``, so the dedup shuffles on that
-    one evenly spread column rather than hashing whole rows."""
-    return raw.dropDuplicates(["record_id"])
+def distinct_lines(raw: DataFrame, *columns: str) -> DataFrame:
+    """Remove exact repeated lines, keeping only ``columns`` (plus ``record_id``).
+
+    Copies share ``record_id`` and every other value, so distinct (record_id, columns)
+    rows are exactly the distinct lines. Grouping on the projected columns runs as a
+    hash aggregate with map-side dedup and shuffles only the columns the report needs.
+    """
+    keep = ["record_id", *[c for c in columns if c != "record_id"]]
+    return raw.select(*keep).distinct()
 
 
 def typed_payments(raw: DataFrame) -> DataFrame:
@@ -138,7 +143,7 @@ def payer_payment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def payer_normalized_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Line count and total amount per folded payer name, after removing repeated lines."""
-    lines = distinct_lines(raw_payments(spark, folder))
+    lines = distinct_lines(raw_payments(spark, folder), PAYER, AMOUNT)
     return lines.groupBy(name_key(PAYER).alias("payer_key")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum(decimal_amount(AMOUNT)).alias("total")
     )
@@ -168,7 +173,7 @@ def payer_physician_reach_approx(
 
 def payments_monthly_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly line count and total per specialty, over lines with a valid MM/DD/YYYY date."""
-    lines = distinct_lines(raw_payments(spark, folder))
+    lines = distinct_lines(raw_payments(spark, folder), DATE, SPECIALTY, AMOUNT)
     dated = lines.select(
         F.trunc(us_date(DATE), "month").alias("month"), SPECIALTY, decimal_amount(AMOUNT).alias("a")
     ).filter(F.col("month").isNotNull())
@@ -216,9 +221,7 @@ def payments_summary_quartiles(
 def payments_largest(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` largest distinct payments; ties by record_id. Planned as a top-k
     (``TakeOrderedAndProject``), never a full sort."""
-    lines = distinct_lines(
-        raw_payments(spark, folder).select("record_id", PHYSICIAN, PAYER, AMOUNT)
-    )
+    lines = distinct_lines(raw_payments(spark, folder), PHYSICIAN, PAYER, AMOUNT)
     typed = lines.select(
         "record_id",
         F.col(PHYSICIAN).alias("physician_id"),
@@ -234,7 +237,7 @@ def nature_top_payers_ranked(spark: SparkSession, folder: str, k: int = 3) -> Da
     The ranking window runs over the (nature, payer) totals, which are already reduced by
     a partial aggregate, so the window input is small.
     """
-    lines = distinct_lines(raw_payments(spark, folder))
+    lines = distinct_lines(raw_payments(spark, folder), NATURE, PAYER, AMOUNT)
     totals = (
         lines.select(
             F.col(NATURE).alias("Nature_of_payment"),
@@ -252,7 +255,9 @@ def nature_top_payers_ranked(spark: SparkSession, folder: str, k: int = 3) -> Da
 
 def physician_payment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per physician: lines, total, distinct folded payers, first and last valid date."""
-    lines = distinct_lines(raw_payments(spark, folder)).filter(F.col(PHYSICIAN).isNotNull())
+    lines = distinct_lines(raw_payments(spark, folder), PHYSICIAN, AMOUNT, PAYER, DATE).filter(
+        F.col(PHYSICIAN).isNotNull()
+    )
     parsed = lines.select(
         F.col(PHYSICIAN).alias("physician_id"),
         decimal_amount(AMOUNT).alias("amount"),

@@ -6,6 +6,8 @@ and change from document to document. Keys are data, so the source is read as a
 than a struct: the schema stays fixed however many distinct keys arrive.
 
 Every document is one record: parsing the whole ``body`` value never splits it by line.
+Repeated rows (same ``doc_id``) are exact copies, so ``distinct`` on (doc_id, body) removes
+them with a hash aggregate.
 Children are parsed one by one from their JSON text, so a malformed child only nulls its
 own fields.
 """
@@ -92,7 +94,7 @@ def site_source_dynamic_children(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_source_numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: distinct source keys that are 32-bit integers, and all distinct keys."""
-    d = docs(spark, folder).dropDuplicates(["doc_id"])
+    d = docs(spark, folder).select("doc_id", "body").distinct()
     keys = F.array_distinct(F.json_object_keys(source_text()))
     ok = is_json_object("body") & keys.isNotNull()
     return d.filter(ok).select(
@@ -108,7 +110,7 @@ def read_documents(raw: DataFrame, quarantine_path: str) -> DataFrame:
     ``sensors`` is the number of source entries, 0 for an empty source and null when the
     source is missing or not an object.
     """
-    headed = with_header(raw.dropDuplicates(["doc_id"]))
+    headed = with_header(raw.select("doc_id", "body").distinct())
     headed.filter(~F.col("valid")).select("doc_id", "body").write.mode("overwrite").parquet(
         quarantine_path
     )
@@ -131,7 +133,7 @@ def site_dc_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
     shuffle is the per-centre aggregate, which combines partially before it; a centre with
     most of the documents does not gather in one task.
     """
-    d = with_header(docs(spark, folder).dropDuplicates(["doc_id"])).filter(F.col("valid"))
+    d = with_header(docs(spark, folder).select("doc_id", "body").distinct()).filter(F.col("valid"))
     children = F.transform(
         F.map_values(F.coalesce(F.col("source"), F.create_map().cast("map<string,string>"))),
         lambda t: F.from_json(t, "temp bigint, c02_level bigint"),
