@@ -255,5 +255,14 @@ def match_classifier(spark: SparkSession, folder: str) -> DataFrame:
     p = pairs(spark, folder).withColumn("held_out", held_out_share())
     model_path = scratch_path(spark, "match-model")
     train_match_model(p.filter(~F.col("held_out")), model_path)
-    scored = score_pairs(model_path, p)
-    return scored.select("id_1", "id_2", "is_match", "held_out", "probability")
+    scored = score_pairs(model_path, p).select("id_1", "id_2", "is_match", "held_out", "probability")
+    report_quality(scored, f"{model_path}-quality")
+    return scored
+
+
+def report_quality(scored: DataFrame, path: str) -> DataFrame:
+    """Write the held-out area under the ROC curve (null when a class is missing) to ``path``."""
+    auc = held_out_auc(scored)
+    report = scored.sparkSession.createDataFrame([("held_out_auc", auc)], "metric string, value double")
+    report.write.mode("overwrite").parquet(path)
+    return report

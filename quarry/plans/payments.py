@@ -307,21 +307,28 @@ def validate_payments(spark: SparkSession, folder: str) -> DataFrame:
 def write_validated(checked: DataFrame, path: str) -> DataFrame:
     """Write usable and quarantined lines to separate outputs in one pass.
 
-    Lines land under ``path/outcome=usable`` and ``path/outcome=quarantined`` (with their
-    reason). Returns the number of lines per reason, read back from the written folders.
+    Lines land under ``path/lines/outcome=usable`` and ``path/lines/outcome=quarantined``
+    (with their reason); the number of lines per reason is written to ``path/report``.
+    Returns the report.
     """
+    spark = checked.sparkSession
     outcome = F.when(F.col("reason").isNull(), "usable").otherwise("quarantined")
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return (
-        checked.sparkSession.read.parquet(path)
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+        f"{path}/lines"
     )
+    report = spark.read.parquet(f"{path}/lines").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    report.write.mode("overwrite").parquet(f"{path}/report")
+    return spark.read.parquet(f"{path}/report")
 
 
 def payments_validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """record_id and the first failing reason of every raw line (null when usable)."""
-    return validate_payments(spark, folder).select("record_id", "reason")
+    """record_id and the first failing reason of every raw line (null when usable), read back
+    from the usable and quarantine outputs."""
+    from quarry.session import scratch_path
+
+    path = scratch_path(spark, "payments-validated")
+    write_validated(validate_payments(spark, folder), path)
+    return spark.read.parquet(f"{path}/lines").select("record_id", "reason")
 
 
 def with_composite_id(typed: DataFrame) -> DataFrame:

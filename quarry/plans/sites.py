@@ -63,18 +63,27 @@ def sensor_entries(df: DataFrame, child_schema: str, body: str = "body") -> Data
     )
 
 
-def site_sensor_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Flattened sensors under the declared schema."""
-    e = sensor_entries(docs(spark, folder), SENSOR_SCHEMA)
+def sensor_rows(raw: DataFrame) -> DataFrame:
+    """Flattened sensors under the declared schema, one row per source entry."""
+    e = sensor_entries(raw, SENSOR_SCHEMA)
     return e.select(
         "doc_id", "dc_id", "sensor_key", "c.description", "c.ip", "c.id", "c.temp",
         "c.c02_level", F.col("c.geo.lat").alias("lat"), F.col("c.geo.long").alias("long"),
     )
 
 
-def export_sensor_rows(rows: DataFrame, path: str) -> None:
-    """Write flattened sensor rows as JSON lines; fails if ``path`` exists."""
+def export_sensor_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write flattened sensor rows as JSON lines (failing if ``path`` exists) and read them
+    back under the same schema."""
     rows.write.mode("errorifexists").json(path)
+    return rows.sparkSession.read.schema(rows.schema).json(path)
+
+
+def site_sensor_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened sensors, exported as JSON lines to a new folder and read back."""
+    from quarry.session import scratch_path
+
+    return export_sensor_rows(sensor_rows(docs(spark, folder)), scratch_path(spark, "sensor-rows"))
 
 
 def site_sensor_geo_map(spark: SparkSession, folder: str) -> DataFrame:
