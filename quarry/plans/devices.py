@@ -153,7 +153,7 @@ def device_day_arrays_from(docs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite. ``v`` is the device text when it is
+# Check SQL (DuckDB dialect) used by the test-suite. ``v`` is the device text when it is
 # one complete JSON object, else null; it is derived in two steps so that no JSON function
 # ever sees malformed text.
 _SAFE_FEED = """(

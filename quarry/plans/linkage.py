@@ -128,7 +128,7 @@ def match_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Check SQL (DuckDB dialect) used by the test-suite.
 def _score_sql(c: str) -> str:
     return f"CASE WHEN {c} <> '?' THEN TRY_CAST({c} AS DOUBLE) END"
 

@@ -60,7 +60,7 @@ def log_ingest_parsed(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("day", "time", "level", "worker", "component", "message")
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Check SQL (DuckDB dialect) used by the test-suite.
 _HEAD = "^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})[ \\t]([A-Z]+)"
 
 

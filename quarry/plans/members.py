@@ -200,7 +200,7 @@ def member_snapshot_audit(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("id", START, kind.alias("kind"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the test-suite to check the
+# Check SQL (DuckDB dialect) over the raw tables, used by the test-suite to check the
 # jobs above. Each statement states the result independently of the Spark plan.
 MERGED_HISTORY_SQL = """
 WITH h AS (

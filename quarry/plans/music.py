@@ -116,7 +116,7 @@ def artist_alias_closure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Check SQL (DuckDB dialect) used by the test-suite.
 PLAYS_PARSE_SQL = """
 SELECT CAST(split_part(value, ' ', 1) AS BIGINT) AS "user", CAST(split_part(value, ' ', 2) AS BIGINT) AS artist,
        CAST(split_part(value, ' ', 3) AS BIGINT) AS count

@@ -406,7 +406,7 @@ def physician_nested_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_selected(spark.read.parquet(path))
 
 
-# Reference SQL (DuckDB dialect) over the raw ``payments`` table, used by the test-suite.
+# Check SQL (DuckDB dialect) over the raw ``payments`` table, used by the test-suite.
 _AMOUNT_SQL = (
     "CASE WHEN regexp_full_match(Total_Amount_of_Payment_USDollars, '-?[0-9]+(\\.[0-9]+)?') "
     "THEN TRY_CAST(Total_Amount_of_Payment_USDollars AS DOUBLE) END"

@@ -163,7 +163,7 @@ def site_dc_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by the test-suite.
+# Check SQL (DuckDB dialect) used by the test-suite.
 _OK = "(b IS NOT NULL)"
 # Documents whose body is one complete JSON object, as ``b`` (null otherwise); derived in two
 # steps so that no JSON function ever sees malformed text.

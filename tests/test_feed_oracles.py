@@ -1,4 +1,4 @@
-"""Device and sensor-document jobs against their reference SQL."""
+"""Device and sensor-document jobs against their check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Member jobs against their reference SQL at the sf0.01 tables and the odd tables."""
+"""Member jobs against their check SQL at the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Log, listening-count and record-linkage jobs against their reference SQL."""
+"""Log, listening-count and record-linkage jobs against their check SQL."""
 
 from __future__ import annotations
 
