@@ -8,7 +8,8 @@ versions by setting each end to the next version's start minus a gap.
 Plan shape (one shuffle): open history and open snapshot rows are pooled and hash
 partitioned on the key; one sorted window pass drops duplicate starts and a second pass
 over the same partitioning and order computes the next start. Closed history never enters
-the shuffle; it is appended unchanged at the end.
+the shuffle; it is appended unchanged at the end. A key with more open versions than one
+task should hold is split into consecutive start ranges (see ``quarry.operators.skew``).
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import DEFAULT_MAX_ROWS, chunk_hot_keys, chunk_window, lead_across_chunks
+
 _SRC = "__scd2_src"
 _PREV = "__scd2_prev_start"
 _RN = "__scd2_row"
@@ -78,6 +81,7 @@ def scd2_close_versions(
     open_end,
     gap: dt.timedelta | str,
     payload_order: Sequence[str] | None = None,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Pool open versions and chain them per key.
 
@@ -91,7 +95,9 @@ def scd2_close_versions(
     pool = open_snapshot.select(*columns).withColumn(_SRC, F.lit(0)).unionByName(
         open_history.withColumn(_SRC, F.lit(1))
     )
-    w = Window.partitionBy(*keys).orderBy(
+    pool = chunk_hot_keys(pool, keys, start, max_rows_per_task)
+    w = chunk_window(
+        keys,
         F.col(start).asc_nulls_first(),
         F.col(_SRC).asc(),
         *[F.col(c).asc_nulls_first() for c in payload_order],
@@ -104,7 +110,7 @@ def scd2_close_versions(
     )
     sentinel = sentinel_column(open_history, end, open_end)
     chained = survivors.withColumn(
-        end, F.coalesce(F.lead(start, 1).over(w) - gap_column(gap), sentinel)
+        end, F.coalesce(lead_across_chunks(start, w) - gap_column(gap), sentinel)
     )
     return chained.select(*columns)
 
@@ -118,6 +124,7 @@ def scd2_merge(
     open_end,
     gap: dt.timedelta | str,
     payload_order: Sequence[str] | None = None,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Merge a snapshot into type-2 history.
 
@@ -138,6 +145,7 @@ def scd2_merge(
     open_history, closed_history = split_null_safe(history, end, sentinel)
     open_snapshot, _ = split_null_safe(snapshot.select(*history.columns), end, sentinel)
     chained = scd2_close_versions(
-        open_history, open_snapshot, keys, start, end, open_end, gap, payload_order
+        open_history, open_snapshot, keys, start, end, open_end, gap, payload_order,
+        max_rows_per_task,
     )
     return chained.unionByName(closed_history)

@@ -12,11 +12,12 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import text_timestamp
 from quarry.operators.history import gap_column, scd2_merge, split_null_safe
+from quarry.operators.skew import DEFAULT_MAX_ROWS, chunk_hot_keys, chunk_window, lead_across_chunks
 from quarry.sources.files import delimited_scan, read_table
 
 OPEN_END = "2099-12-31 00:00:00"
@@ -87,11 +88,16 @@ def run_scd2_job(spark: SparkSession, config_path: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def merged_member_history(spark: SparkSession, folder: str) -> DataFrame:
+def merged_member_history(
+    spark: SparkSession, folder: str, max_rows_per_task: int = DEFAULT_MAX_ROWS
+) -> DataFrame:
     """The member history after merging the snapshot, from the Parquet copies of both files."""
     history = with_timestamps(read_table(spark, folder, "member_history"))
     snapshot = with_timestamps(read_table(spark, folder, "member_snapshot"))
-    return scd2_merge(history, snapshot, list(KEYS), START, END, OPEN_END, GAP)
+    return scd2_merge(
+        history, snapshot, list(KEYS), START, END, OPEN_END, GAP,
+        max_rows_per_task=max_rows_per_task,
+    )
 
 
 def member_current_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,23 +150,25 @@ def member_history_open_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def member_history_chain_check(spark: SparkSession, folder: str) -> DataFrame:
+def member_history_chain_check(
+    spark: SparkSession, folder: str, max_rows_per_task: int = DEFAULT_MAX_ROWS
+) -> DataFrame:
     """History versions whose stored end is not the next start minus one hour.
 
     Exact repeats count once. The newest version of a member is expected to be open; a
-    null stored end always differs.
+    null stored end always differs. Members with very many versions are split over tasks
+    by start ranges.
     """
     history = with_timestamps(read_table(spark, folder, "member_history"))
-    w = Window.partitionBy("id").orderBy(START)
+    chunked = chunk_hot_keys(history.select("id", START, END), ["id"], START, max_rows_per_task)
+    w = chunk_window(["id"], F.col(START))
     # Repeats are adjacent in start order, so a lag test removes them inside the same
     # shuffle the chain check needs.
-    distinct = (
-        history.select("id", START, END)
-        .withColumn("_prev", F.lag(START).over(w))
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(START)))
+    distinct = chunked.withColumn("_prev", F.lag(START).over(w)).filter(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col(START))
     )
     expected = F.coalesce(
-        F.lead(START).over(w) - gap_column(GAP), F.lit(OPEN_END).cast("timestamp")
+        lead_across_chunks(START, w) - gap_column(GAP), F.lit(OPEN_END).cast("timestamp")
     )
     checked = distinct.select(
         "id", START, F.col(END).alias("stored_end"), expected.alias("expected_end")
@@ -172,28 +180,21 @@ def member_snapshot_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every snapshot row by how the merge will treat it.
 
     Kinds, first match wins: ``not_open``, ``new_member``, ``same_start``, ``late``
-    (before the member's latest history start), ``change``. History and snapshot are
-    pooled and partitioned once by id; the per-(id, start) test reuses that partitioning.
+    (before the member's latest history start), ``change``. History is reduced to one row
+    per member (latest start) and one row per (member, start) by partial aggregates before
+    it is joined to the snapshot, so a member with many versions never gathers in one task.
     """
     history = with_timestamps(read_table(spark, folder, "member_history"))
     snapshot = with_timestamps(read_table(spark, folder, "member_snapshot"))
-    pool = snapshot.select(
-        "id", START, END, F.lit(False).alias("_hist")
-    ).unionByName(history.select("id", START, F.lit(None).cast("timestamp").alias(END),
-                                 F.lit(True).alias("_hist")))
-    by_id = Window.partitionBy("id")
-    by_start = Window.partitionBy("id", START)
-    hist_start = F.when(F.col("_hist"), F.col(START))
-    marked = pool.select(
-        "id", START, END, "_hist",
-        F.max(F.col("_hist").cast("int")).over(by_id).alias("_has_hist"),
-        F.max(hist_start).over(by_id).alias("_latest"),
-        F.max(F.col("_hist").cast("int")).over(by_start).alias("_same"),
-    ).filter(~F.col("_hist"))
+    latest = history.groupBy("id").agg(F.max(START).alias("_latest"), F.lit(True).alias("_has"))
+    starts = history.select("id", START).distinct().withColumn("_same", F.lit(True))
+    marked = snapshot.select("id", START, END).join(latest, "id", "left").join(
+        starts, ["id", START], "left"
+    )
     kind = (
         F.when(~F.col(END).eqNullSafe(F.lit(OPEN_END).cast("timestamp")), "not_open")
-        .when(F.col("_has_hist") == 0, "new_member")
-        .when(F.col("_same") == 1, "same_start")
+        .when(F.col("_has").isNull(), "new_member")
+        .when(F.col("_same").isNotNull(), "same_start")
         .when(F.col(START) < F.col("_latest"), "late")
         .otherwise("change")
     )

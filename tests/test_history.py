@@ -111,3 +111,20 @@ def test_member_tables_one_open_version_per_member(spark, medium):
     hist = members.with_timestamps(spark.read.parquet(f"{medium}/member_history.parquet"))
     closed = hist.filter(~F.col("end_dt").eqNullSafe(sentinel))
     assert closed.exceptAll(merged).count() == 0
+
+
+def test_hot_members_split_over_tasks_give_the_same_history(spark, odd):
+    from tests.oracle import assert_same, duck
+
+    split = members.merged_member_history(spark, odd, max_rows_per_task=2)
+    assert_same(split, duck(odd), members.MERGED_HISTORY_SQL)
+    check = members.member_history_chain_check(spark, odd, max_rows_per_task=2)
+    assert_same(check, duck(odd), members.MEMBER_HISTORY_CHAIN_CHECK_SQL)
+
+
+def test_worked_case_with_every_key_split(spark):
+    merged = scd2_merge(
+        _frame(spark, HISTORY), _frame(spark, SNAPSHOT), ["id"], "start_dt", "end_dt",
+        OPEN, dt.timedelta(hours=1), max_rows_per_task=1,
+    )
+    assert _rows(merged) == EXPECTED
