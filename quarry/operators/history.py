@@ -72,6 +72,20 @@ def split_null_safe(df: DataFrame, column: str, value: Column) -> tuple[DataFram
     return df.filter(match), df.filter(~match)
 
 
+def lead_with_default(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, default, name: str | None = None,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS,
+) -> DataFrame:
+    """Add the next row's ``value`` within each key in ascending ``order``; the last row of
+    a key gets ``default`` (a Python literal). Hot keys are split over tasks by order
+    ranges, which is exact when ``value`` is the order column itself."""
+    chunked = chunk_hot_keys(df, keys, order, max_rows_per_task)
+    w = chunk_window(keys, F.col(order))
+    nxt = lead_across_chunks(order, w) if value == order else F.lead(value, 1).over(w)
+    out = chunked.withColumn(name or f"next_{value}", F.coalesce(nxt, F.lit(default)))
+    return out.drop("__chunk", "__bounds")
+
+
 def scd2_close_versions(
     open_history: DataFrame,
     open_snapshot: DataFrame,

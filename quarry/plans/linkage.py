@@ -213,7 +213,7 @@ def _pipeline():
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4),
         ]
     )
 

@@ -63,3 +63,15 @@ def apply_puts(cells: DataFrame | None, puts: DataFrame) -> DataFrame:
         )
         pool = prior.unionByName(pool)
     return pool.groupBy(*CELL_KEY).agg(F.max_by("value", "o").alias("value"))
+
+
+def cell_put(
+    cells: DataFrame | None,
+    df: DataFrame,
+    row_key: str,
+    family: str,
+    qualifiers: Sequence[str],
+    order: Column,
+) -> DataFrame:
+    """Put every row of ``df`` (in ``order``) into the cell table ``cells`` (or an empty one)."""
+    return apply_puts(cells, rows_to_puts(df, row_key, family, qualifiers, order))

@@ -227,3 +227,34 @@ def test_conform_schema_by_name_ignoring_case(spark):
     assert out.columns == ["Name", "amount"] and out.first() == ("x", 1.5)
     with pytest.raises(ValueError):
         rel.conform_schema(df.drop("name"), schema)
+
+
+def test_wall_clock_and_epoch_parsing_under_another_session_zone(spark):
+    from quarry.plans.devices import parse_devices
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; a zone-less time keeps it
+        df = lines(spark, ["2024-03-10 02:30:00 INFO gap hour"])
+        assert str(parse_log_lines(df).first().time) == "2024-03-10 02:30:00"
+        feed = spark.createDataFrame([(1, '{"device_id": 1, "timestamp": 1709251200}')], "id long, device string")
+        ts = parse_devices(feed).select(F.unix_timestamp("timestamp")).first()[0]
+        assert ts == 1709251200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_lead_with_default_and_cell_puts(spark):
+    from quarry.operators.history import lead_with_default
+    from quarry.sources.cells import cell_put
+
+    df = spark.createDataFrame([("a", 1), ("a", 5), ("a", 3), ("b", 2)], "k string, t int")
+    got = sorted(map(tuple, lead_with_default(df, ["k"], "t", "t", 99, max_rows_per_task=1).collect()))
+    assert got == [("a", 1, 3), ("a", 3, 5), ("a", 5, 99), ("b", 2, 99)]
+    rows = spark.createDataFrame([("r1", "x", "1", 0), ("r1", None, "2", 1), (None, "z", "3", 2)],
+                                 "key string, a string, b string, seq int")
+    cells = cell_put(None, rows, "key", "d", ["a", "b"], F.col("seq"))
+    got = sorted((r.row_key, r.qualifier, bytes(r.value)) for r in cells.collect())
+    # the null value of the second put leaves the earlier cell as it was
+    assert got == [("r1", "a", b"x"), ("r1", "b", b"2")]
