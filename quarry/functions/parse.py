@@ -72,3 +72,28 @@ def is_blank(c: Column | str) -> Column:
     """True for null, empty or all-whitespace text."""
     c = _col(c)
     return c.isNull() | (F.trim(c) == F.lit(""))
+
+
+def truncate_ntz(c: Column | str, unit: str) -> Column:
+    """Truncate a zone-less timestamp to the ``hour`` or ``minute``, staying zone-less.
+
+    ``date_trunc`` returns a session-zone timestamp; rebuilding from the fields keeps the
+    wall-clock value whatever the session zone.
+    """
+    c = _col(c)
+    minute = F.minute(c) if unit == "minute" else F.lit(0)
+    if unit not in ("hour", "minute"):
+        raise ValueError(f"unsupported unit {unit!r}")
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), minute, F.lit(0)
+    )
+
+
+def ntz_as_utc_instant(c: Column | str) -> Column:
+    """The instant at which a zone-less wall-clock time occurs in UTC (a session-zone
+    independent event time for watermarks)."""
+    c = _col(c)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.second(c).cast("decimal(8,6)"), F.lit("UTC"),
+    )

@@ -99,11 +99,13 @@ def device_latest_per_device(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_stats(readings: DataFrame) -> DataFrame:
-    """Readings, mean temperature and peak CO2 per (device_type, hour of the timestamp)."""
+    """Readings, mean temperature and peak CO2 per (device_type, UTC hour of the timestamp).
+
+    The hour is cut on epoch seconds, so it is the UTC hour whatever the session zone.
+    """
     timed = readings.filter(F.col("timestamp").isNotNull())
-    return timed.groupBy(
-        "device_type", F.date_trunc("hour", "timestamp").alias("hour")
-    ).agg(
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return timed.groupBy("device_type", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("temp").alias("avg_temp"),
         F.max("c02_level").alias("max_c02"),

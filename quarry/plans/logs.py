@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.parse import truncate_ntz
 from quarry.operators.text import log_reject_reason, parse_log_lines, parse_log_records
 from quarry.sources.files import read_table
 
@@ -20,7 +21,7 @@ def log_time_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_level_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parse_log_lines(app_log(spark, folder))
-    return parsed.groupBy(F.date_trunc("hour", "time").alias("hour"), "level").agg(
+    return parsed.groupBy(truncate_ntz("time", "hour").alias("hour"), "level").agg(
         F.count(F.lit(1)).alias("lines")
     )
 

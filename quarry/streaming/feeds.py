@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.parse import ntz_as_utc_instant, truncate_ntz
 from quarry.operators.text import log_level, log_time
 from quarry.plans.devices import device_reject_reason, parse_devices
 
@@ -74,19 +75,20 @@ def device_hourly_stream(stream: DataFrame, lateness: str = "7 hours") -> DataFr
 def log_level_minute_stream(lines: DataFrame, lateness: str = "30 minutes") -> DataFrame:
     """Parsed log lines per minute and level by the time written in the line.
 
-    The wall-clock time is handled as a session-zone timestamp for the watermark and
-    turned back into a zone-less time on output.
+    The zone-less time drives the watermark as the instant it denotes in UTC, so the
+    result does not depend on the session zone; the minute label is the zone-less time
+    truncated to the minute.
     """
     v = F.col("value")
     parsed = lines.select(log_time(v).alias("time"), log_level(v).alias("level")).filter(
         F.col("time").isNotNull()
     )
-    timed = parsed.select(F.col("time").cast("timestamp").alias("t"), "level")
+    timed = parsed.select(
+        ntz_as_utc_instant("time").alias("t"), truncate_ntz("time", "minute").alias("minute"), "level"
+    )
     counts = (
         timed.withWatermark("t", lateness)
-        .groupBy(F.window("t", "1 minute"), "level")
+        .groupBy(F.window("t", "1 minute"), "minute", "level")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    return counts.select(
-        F.col("window.start").cast("timestamp_ntz").alias("minute"), "level", "lines"
-    )
+    return counts.select("minute", "level", "lines")
