@@ -61,6 +61,19 @@ def log_ingest_parsed(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("day", "time", "level", "worker", "component", "message")
 
 
+def log_error_rate_by_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Per component and hour: parsed lines, error lines (ERROR or FATAL) and their share.
+
+    Lines whose rest does not read as ``[worker-N] component - message`` have no component
+    and are left out.
+    """
+    records = parse_log_records(app_log(spark, folder)).filter(F.col("component").isNotNull())
+    errors = F.col("level").isin("ERROR", "FATAL").cast("int")
+    return records.groupBy("component", truncate_ntz("time", "hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(errors).cast("bigint").alias("errors")
+    ).withColumn("error_rate", F.col("errors") / F.col("lines"))
+
+
 # Check SQL (DuckDB dialect) used by the test-suite.
 _HEAD = "^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})[ \\t]([A-Z]+)"
 
@@ -107,3 +120,10 @@ SELECT CAST(time AS DATE) AS day, time, level,
   CASE WHEN regexp_matches(rest, '(?s){_REST}') THEN regexp_extract(rest, '(?s){_REST}', 3) END AS message
 FROM f WHERE time IS NOT NULL
 """
+
+LOG_ERROR_RATE_BY_COMPONENT_SQL = f"""
+SELECT component, date_trunc('hour', time) AS hour, count(*) AS lines,
+       CAST(sum(CASE WHEN level IN ('ERROR', 'FATAL') THEN 1 ELSE 0 END) AS BIGINT) AS errors,
+       sum(CASE WHEN level IN ('ERROR', 'FATAL') THEN 1 ELSE 0 END) / count(*) AS error_rate
+FROM ({LOG_INGEST_PARSED_SQL}) WHERE component IS NOT NULL GROUP BY 1, 2
+"""

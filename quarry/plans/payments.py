@@ -406,6 +406,36 @@ def physician_nested_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_selected(spark.read.parquet(path))
 
 
+def payments_refunds_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds (negative amounts) per folded payer name and month of a valid payment date.
+
+    Repeated lines count once; lines without a payer or a valid date are left out.
+    refunds = number of negative amounts, refunded = their sum (a negative number).
+    """
+    lines = distinct_lines(raw_payments(spark, folder), PAYER, DATE, AMOUNT)
+    neg = lines.select(
+        name_key(PAYER).alias("payer_key"),
+        F.trunc(us_date(DATE), "month").alias("month"),
+        decimal_amount(AMOUNT).alias("amount"),
+    ).filter(F.col("payer_key").isNotNull() & F.col("month").isNotNull() & (F.col("amount") < 0))
+    return neg.groupBy("payer_key", "month").agg(
+        F.count(F.lit(1)).alias("refunds"), F.sum("amount").alias("refunded")
+    )
+
+
+def payments_late_by_payer(spark: SparkSession, folder: str, program_year: int = 2023) -> DataFrame:
+    """Per folded payer name: lines with a valid date, how many of them are dated before the
+    program year (late reports), and that share. Repeated lines count once."""
+    lines = distinct_lines(raw_payments(spark, folder), PAYER, DATE)
+    dated = lines.select(name_key(PAYER).alias("payer_key"), us_date(DATE).alias("d")).filter(
+        F.col("payer_key").isNotNull() & F.col("d").isNotNull()
+    )
+    late = (F.year("d") < program_year).cast("int")
+    return dated.groupBy("payer_key").agg(
+        F.count(F.lit(1)).alias("dated"), F.sum(late).cast("bigint").alias("late")
+    ).withColumn("late_share", F.col("late") / F.col("dated"))
+
+
 # Check SQL (DuckDB dialect) over the raw ``payments`` table, used by the test-suite.
 _AMOUNT_SQL = (
     "CASE WHEN regexp_full_match(Total_Amount_of_Payment_USDollars, '-?[0-9]+(\\.[0-9]+)?') "
@@ -527,3 +557,20 @@ WHERE Nature_of_payment IN ('Gift', 'Honoraria')
 """
 
 PAYMENTS_PARQUET_COUNT_SQL = "SELECT count(*) AS rows FROM payments"
+
+PAYMENTS_REFUNDS_BY_PAYER_SQL = f"""
+SELECT payer_key, month, count(*) AS refunds, sum(amount) AS refunded FROM (
+  SELECT {_PAYER_KEY_SQL} AS payer_key, CAST(date_trunc('month', {_DATE_SQL}) AS DATE) AS month,
+         {_AMOUNT_SQL} AS amount
+  FROM (SELECT DISTINCT * FROM payments))
+WHERE payer_key IS NOT NULL AND month IS NOT NULL AND amount < 0
+GROUP BY 1, 2
+"""
+
+PAYMENTS_LATE_BY_PAYER_SQL = f"""
+SELECT payer_key, count(*) AS dated, CAST(sum(CASE WHEN year(d) < 2023 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       sum(CASE WHEN year(d) < 2023 THEN 1 ELSE 0 END) / count(*) AS late_share
+FROM (SELECT {_PAYER_KEY_SQL} AS payer_key, {_DATE_SQL} AS d FROM (SELECT DISTINCT * FROM payments))
+WHERE payer_key IS NOT NULL AND d IS NOT NULL
+GROUP BY 1
+"""

@@ -15,6 +15,7 @@ CASES = [
     (lg.log_level_hourly_counts, lg.LOG_LEVEL_HOURLY_COUNTS_SQL),
     (lg.log_malformed_quarantine, lg.LOG_MALFORMED_QUARANTINE_SQL),
     (lg.log_ingest_parsed, lg.LOG_INGEST_PARSED_SQL),
+    (lg.log_error_rate_by_component, lg.LOG_ERROR_RATE_BY_COMPONENT_SQL),
     (mu.plays_parse, mu.PLAYS_PARSE_SQL),
     (mu.artist_alias_parse, mu.ALIAS_PARSE_SQL),
     (mu.artist_names_parse, mu.ARTIST_NAMES_PARSE_SQL),
