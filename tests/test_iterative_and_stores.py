@@ -208,3 +208,48 @@ def test_classifier_held_out_auc(spark, medium):
     auc = linkage.held_out_auc(scored)
     assert auc is None or auc >= 0.95
     assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_dynamic_children_keep_key_and_value(spark, odd):
+    import json
+
+    from quarry.plans import sites
+    from tests.oracle import duck
+
+    rows = sites.site_source_dynamic_children(spark, odd).collect()
+    got = {(r.doc_id, r.sensor_key): r for r in rows}
+    con = duck(odd)
+    want = con.execute(f"SELECT doc_id, sensor_key, child FROM ({sites._entries()})").fetchall()
+    assert len(rows) == len(want)
+    for doc_id, key, child in want:
+        row = got[(doc_id, key)]
+        assert json.loads(row.child) == json.loads(child)
+        value = json.loads(child)
+        expected_id = value.get("id") if isinstance(value, dict) and type(value.get("id")) is int else None
+        assert row.id == expected_id
+
+
+def test_streaming_history_store_matches_one_merge(spark, odd, tmp_path):
+    from quarry.plans import members
+    from quarry.streaming.tables import HistoryStore
+    from tests.oracle import assert_same, duck
+
+    history = members.with_timestamps(spark.read.parquet(f"{odd}/member_history.parquet"))
+    snapshot = spark.read.parquet(f"{odd}/member_snapshot.parquet")
+    one = HistoryStore(spark, str(tmp_path / "one"))
+    one.start(history)
+    one.batches()(snapshot, 0)
+    assert_same(one.history(), duck(odd), members.MERGED_HISTORY_SQL)
+
+    two = HistoryStore(spark, str(tmp_path / "two"))
+    two.start(history)
+    apply = two.batches()
+    halves = snapshot.randomSplit([0.5, 0.5], seed=3)
+    apply(halves[0], 0)
+    apply(halves[0], 0)  # a replayed batch changes nothing
+    apply(halves[1], 1)
+    merged = two.history()
+    sentinel = F.lit(members.OPEN_END).cast("timestamp")
+    assert merged.filter(F.col("end_dt") == sentinel).groupBy("id").count().filter("count > 1").count() == 0
+    closed = history.filter(~F.col("end_dt").eqNullSafe(sentinel))
+    assert closed.exceptAll(merged).count() == 0
