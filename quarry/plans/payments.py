@@ -16,7 +16,7 @@ from quarry.functions.parse import decimal_amount, is_blank, name_key, us_date
 from quarry.operators import relational as rel
 from quarry.operators.layout import size_based_salt, uniform_from_hash
 from quarry.operators.nested import composite_id
-from quarry.sources.files import csv_scan, csv_sink, parquet_sink, read_table
+from quarry.sources.files import csv_scan, csv_sink, parquet_sink, read_table, spread
 
 PHYSICIAN = "Physician_Profile_ID"
 DATE = "Date_of_Payment"
@@ -327,7 +327,7 @@ def payments_validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.session import scratch_path
 
     path = scratch_path(spark, "payments-validated")
-    write_validated(validate_payments(spark, folder), path)
+    write_validated(spread(validate_payments(spark, folder)), path)
     return spark.read.parquet(f"{path}/lines").select("record_id", "reason")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.json import is_json_object, object_entries
 from quarry.operators.nested import count_numeric_keys
-from quarry.sources.files import read_table
+from quarry.sources.files import read_table, spread
 
 # Child record with position as a struct (the declared schema of the sensor documents).
 SENSOR_SCHEMA = (
@@ -33,7 +33,8 @@ SENSOR_GEO_MAP_SCHEMA = (
 
 
 def docs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "site_docs")
+    """The documents, spread over all cores: parsing multi-line JSON is the costly step."""
+    return spread(read_table(spark, folder, "site_docs"))
 
 
 def source_text(body: str = "body") -> Column:

@@ -18,6 +18,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer input partitions.
+
+    For CPU-heavy first stages (JSON parsing, wide writes): a table stored as a few large
+    row groups or unsplittable files is otherwise processed by a few tasks. Splittable
+    inputs of any size already have enough partitions, so this only adds a (small) shuffle
+    when the input itself is small or unsplittable. Filters and column pruning still reach
+    the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def csv_scan(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """CSV with a header line; every column is read as text.
 
