@@ -7,6 +7,8 @@ so plans stay short and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def follow_chains(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataF
         F.lit(1).alias("hops"),
         F.array("_from").alias("path"),
     )
-    finished = None
+    finished: list[DataFrame] = []
     while True:
         step = state.join(links, state["cur"] == links["_from"], "left")
         in_path = F.array_contains("path", F.col("cur"))
@@ -51,11 +53,10 @@ def follow_chains(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataF
             (F.col("hops") + 1).alias("hops"),
             F.array_append("path", F.col("cur")).alias("path"),
         )
-        done = cut_lineage(done)
-        finished = done if finished is None else cut_lineage(finished.unionByName(done))
+        finished.append(cut_lineage(done))
         state = cut_lineage(nxt)
         if state.isEmpty():
-            return finished
+            return functools.reduce(DataFrame.unionByName, finished)
 
 
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
