@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,6 +119,35 @@ def join_group_size(df: DataFrame, keys: Sequence[str], name: str = "count") ->
     return df.join(sizes, list(keys), "inner")
 
 
+def top_k_per_group(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    rank: str = "rank",
+    spread_on: Sequence[str] | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (ranks 1..k, no gaps), exactly.
+
+    Rows are first ranked within (group, hashed bucket of ``spread_on``) and only each
+    bucket's first ``k`` survive; the final ranking sees at most ``k * buckets`` rows per
+    group. A group holding a large share of the rows is therefore ranked by many tasks,
+    not one. ``order`` must break ties completely for the result to be deterministic.
+    """
+    spread_cols = list(spread_on) if spread_on else [c for c in df.columns if c not in group]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(buckets))
+    local = Window.partitionBy(*group, "__bucket").orderBy(*order)
+    pre = (
+        df.withColumn("__bucket", bucket)
+        .withColumn("__r", F.row_number().over(local))
+        .filter(F.col("__r") <= k)
+        .drop("__r", "__bucket")
+    )
+    final = Window.partitionBy(*group).orderBy(*order)
+    return pre.withColumn(rank, F.row_number().over(final)).filter(F.col(rank) <= k)
+
+
 def classify_upserts(
     updates: DataFrame, target: DataFrame, keys: Sequence[str], name: str = "op"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ where stated, first remove exact repeated lines (copies share ``record_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -232,10 +232,11 @@ def payments_largest(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 
 
 def nature_top_payers_ranked(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Top ``k`` folded payers by total amount within each nature (dense ranks 1..k).
+    """Top ``k`` folded payers by total amount within each nature (ranks 1..k, no gaps).
 
-    The ranking window runs over the (nature, payer) totals, which are already reduced by
-    a partial aggregate, so the window input is small.
+    Ranking runs over the (nature, payer) totals, already reduced by a partial aggregate,
+    and in two stages (per hashed payer bucket, then per nature), so a nature with very
+    many payers is ranked by many tasks.
     """
     lines = distinct_lines(raw_payments(spark, folder), NATURE, PAYER, AMOUNT)
     totals = (
@@ -248,8 +249,10 @@ def nature_top_payers_ranked(spark: SparkSession, folder: str, k: int = 3) -> Da
         .groupBy("Nature_of_payment", "payer_key")
         .agg(F.sum("amount").alias("total"))
     )
-    w = Window.partitionBy("Nature_of_payment").orderBy(F.desc("total"), F.asc("payer_key"))
-    ranked = totals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = rel.top_k_per_group(
+        totals, ["Nature_of_payment"], [F.desc("total"), F.asc("payer_key")], k,
+        spread_on=["payer_key"],
+    )
     return ranked.select("Nature_of_payment", "rank", "payer_key", "total")
 
 

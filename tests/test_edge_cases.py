@@ -258,3 +258,17 @@ def test_lead_with_default_and_cell_puts(spark):
     got = sorted((r.row_key, r.qualifier, bytes(r.value)) for r in cells.collect())
     # the null value of the second put leaves the earlier cell as it was
     assert got == [("r1", "a", b"x"), ("r1", "b", b"2")]
+
+
+def test_top_k_per_group_matches_a_full_ranking(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [("hot", f"p{i}", rng.randrange(50)) for i in range(500)] + [("cold", "q", 1), ("cold", "r", 1)]
+    df = spark.createDataFrame(rows, "g string, p string, v int")
+    got = rel.top_k_per_group(df, ["g"], [F.desc("v"), F.asc("p")], 3, spread_on=["p"], buckets=7)
+    want = sorted(rows, key=lambda r: (r[0], -r[2], r[1]))
+    expected = []
+    for g in ("cold", "hot"):
+        expected += [(g, r[1], r[2], i + 1) for i, r in enumerate([r for r in want if r[0] == g][:3])]
+    assert sorted(map(tuple, got.select("g", "p", "v", "rank").collect())) == sorted(expected)
