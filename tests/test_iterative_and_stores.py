@@ -253,3 +253,42 @@ def test_streaming_history_store_matches_one_merge(spark, odd, tmp_path):
     assert merged.filter(F.col("end_dt") == sentinel).groupBy("id").count().filter("count > 1").count() == 0
     closed = history.filter(~F.col("end_dt").eqNullSafe(sentinel))
     assert closed.exceptAll(merged).count() == 0
+
+
+def test_approximate_reach_within_stated_error(spark, medium):
+    exact = {r.payer_key: r.physicians for r in payments.payer_physician_reach(spark, medium).collect()}
+    approx = {r.payer_key: r.physicians for r in payments.payer_physician_reach_approx(spark, medium).collect()}
+    assert set(approx) == set(exact)
+    within5 = 0
+    for key, n in exact.items():
+        est = approx[key]
+        if n <= 100:
+            assert abs(est - n) <= 2
+        assert abs(est - n) <= 0.10 * max(n, 1)
+        within5 += abs(est - n) <= 0.05 * max(n, 1)
+    assert within5 >= 0.95 * len(exact)
+
+
+def test_country_salt_buckets_on_the_table(spark, odd):
+    tagged = payments.payments_country_salt_buckets(spark, odd)
+    raw = spark.read.parquet(f"{odd}/payments.parquet")
+    assert tagged.count() == raw.filter("Recipient_Country is not null").count()
+    bad = tagged.filter((F.col("bucket") < 0) | (F.col("bucket") >= F.col("country_rows") / 10)).count()
+    assert bad == 0
+    sizes = raw.groupBy("Recipient_Country").count().collect()
+    got = {r.Recipient_Country: r.country_rows for r in tagged.select("Recipient_Country", "country_rows").distinct().collect()}
+    assert got == {r.Recipient_Country: r["count"] for r in sizes if r.Recipient_Country is not None}
+    again = payments.payments_country_salt_buckets(spark, odd)
+    assert tagged.exceptAll(again).count() == 0
+
+
+def test_pairs_summary_quartiles_are_values_near_their_rank(spark, medium, tmp_path):
+    pairs = linkage.pairs(spark, medium)
+    summary = linkage.summarize_and_export(pairs, str(tmp_path / "csv"), str(tmp_path / "by_label"))
+    stats = {(r.statistic, r.field): r.value for r in summary.collect()}
+    local = pairs.collect()
+    for field in linkage.PROFILED:
+        values = [float(r[field]) for r in local if r[field] is not None]
+        assert stats[("count", field)] == len(values)
+        for name, q in (("25%", 0.25), ("50%", 0.5), ("75%", 0.75)):
+            assert _rank_ok(values, q, stats[(name, field)])
