@@ -19,7 +19,7 @@ from quarry.plans.physicians import COLUMNS, reduce_updates, upsert_native_job
 from quarry.sources import jdbc
 from quarry.streaming.core import VersionedTable, file_stream, run_available
 from quarry.streaming.feeds import device_hourly_stream, device_parse_stream
-from quarry.streaming.tables import start_upsert_store, upsert_batches
+from quarry.streaming.tables import start_upsert_store, upsert_batches, upsert_store
 
 
 def _chains_brute(links: dict[int, int]):
@@ -118,18 +118,27 @@ def test_staged_merge_on_embedded_derby(spark, tmp_path):
         assert got == WANT
 
 
-def test_versioned_upsert_replay_and_batching(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_keyed_upsert_replay_batching_and_compaction(spark, tmp_path, compact_every):
     target, updates = _targets(spark)
-    store = VersionedTable(spark, str(tmp_path / "store"))
+    store = upsert_store(spark, str(tmp_path / "store"), compact_every=compact_every)
     start_upsert_store(store, target)
     apply = upsert_batches(store)
     apply(updates.filter("physician_id = 'c'"), 0)
     apply(updates.filter("physician_id = 'c'"), 0)  # replay of a committed batch
     apply(updates, 1)
+    apply(spark.createDataFrame([("c", "1", "z", "z")], ", ".join(f"{c} string" for c in COLUMNS)), 2)
     got = sorted(map(tuple, store.read().collect()), key=str)
-    # greatest record wins: the null record of b does not replace record 2
+    # greatest record wins: the null record of b does not replace record 2, nor 1 replace 3
     assert got == [("a", "1", "p", "n"), ("b", "2", "p", "n"), ("c", "3", "q", "m")]
-    assert store.latest() == 2
+
+
+def test_versioned_table_commits(spark, tmp_path):
+    store = VersionedTable(spark, str(tmp_path / "v"))
+    assert store.latest() is None
+    store.commit(spark.range(3), 0)
+    store.commit(spark.range(5), 1)
+    assert store.latest() == 1 and store.latest(below=1) == 0 and store.read().count() == 5
 
 
 def _land(spark, rows, folder):
