@@ -301,3 +301,15 @@ def test_pairs_summary_quartiles_are_values_near_their_rank(spark, medium, tmp_p
         assert stats[("count", field)] == len(values)
         for name, q in (("25%", 0.25), ("50%", 0.5), ("75%", 0.75)):
             assert _rank_ok(values, q, stats[(name, field)])
+
+
+@pytest.mark.parametrize("job", [
+    devices.device_temp_percentiles_approx,
+    payments.payments_summary_quartiles,
+    payments.payer_physician_reach_approx,
+    linkage.match_scores_summary_export,
+    linkage.match_classifier,
+])
+def test_jobs_without_exact_sql_run_on_odd_rows(spark, odd, job):
+    df = job(spark, odd)
+    assert df.count() > 0
