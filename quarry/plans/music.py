@@ -170,7 +170,8 @@ FROM ({ARTIST_NAMES_PARSE_SQL}) GROUP BY 1 HAVING count(DISTINCT name) >= 2
 
 PLAYS_DESCRIBE_SQL = f"""
 WITH p AS ({PLAYS_PARSE_SQL})
-SELECT 'count', CAST(count("user") AS DOUBLE), CAST(count(artist) AS DOUBLE), CAST(count(count) AS DOUBLE) FROM p
+SELECT 'count' AS summary, CAST(count("user") AS DOUBLE) AS "user", CAST(count(artist) AS DOUBLE) AS artist,
+       CAST(count(count) AS DOUBLE) AS count FROM p
 UNION ALL SELECT 'mean', avg("user"), avg(artist), avg(count) FROM p
 UNION ALL SELECT 'stddev', stddev_samp("user"), stddev_samp(artist), stddev_samp(count) FROM p
 UNION ALL SELECT 'min', min("user"), min(artist), min(count) FROM p
