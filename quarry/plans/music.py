@@ -153,11 +153,12 @@ FROM ({PLAYS_PARSE_SQL}) p LEFT JOIN a ON p.artist = a.alias_id
 """
 
 USER_PLAY_TOTALS_SQL = f"""
-SELECT "user", sum(count) AS plays, count(DISTINCT artist) AS artists FROM ({PLAYS_CANONICAL_SQL}) GROUP BY 1
+SELECT "user", CAST(sum(count) AS BIGINT) AS plays, count(DISTINCT artist) AS artists
+FROM ({PLAYS_CANONICAL_SQL}) GROUP BY 1
 """
 
 ARTIST_TOP_PLAYS_SQL = f"""
-WITH t AS (SELECT artist, sum(count) AS plays FROM ({PLAYS_CANONICAL_SQL}) GROUP BY 1
+WITH t AS (SELECT artist, CAST(sum(count) AS BIGINT) AS plays FROM ({PLAYS_CANONICAL_SQL}) GROUP BY 1
            ORDER BY plays DESC, artist LIMIT 20),
 n AS (SELECT id, min(name) AS name FROM ({ARTIST_NAMES_PARSE_SQL}) GROUP BY 1)
 SELECT t.artist, n.name, t.plays FROM t LEFT JOIN n ON n.id = t.artist
