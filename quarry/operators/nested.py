@@ -71,11 +71,16 @@ def explode_dynamic_keys(
     return entries.select(*keep, key_name, "child", F.from_json("child", child_schema).alias("c"))
 
 
+def is_int32_key(k: Column) -> Column:
+    """True for a key that is an optional minus and digits within the signed 32-bit range."""
+    return k.rlike(r"^-?[0-9]+\z") & k.try_cast("int").isNotNull()
+
+
 def count_numeric_keys(obj_text: Column) -> Column:
     """Number of distinct keys of a JSON object that are 32-bit integers (optional minus and
     digits, no blanks); null when the text is not an object."""
     keys = F.array_distinct(F.json_object_keys(obj_text))
-    return F.size(F.filter(keys, lambda k: k.rlike(r"^-?[0-9]+\z") & k.try_cast("int").isNotNull()))
+    return F.size(F.filter(keys, is_int32_key))
 
 
 def composite_id(cols: Sequence[str], sep: str = "_") -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.json import is_json_object, parse_object
+from quarry.functions.json import is_json_object
 from quarry.functions.parse import is_blank
 from quarry.operators.nested import json_array_to_rows, json_extract_paths
 from quarry.sources.files import read_table, single_file_sink
@@ -28,28 +28,34 @@ DEVICE_FIELDS = [
 FEED_SCHEMA = "id bigint, device string"
 
 
+def with_payload(feed: DataFrame, text: str = "device") -> DataFrame:
+    """Add ``__ok`` (one complete JSON object) and ``__p`` (the payload under the declared
+    schema): each text is parsed once, whatever is derived from it afterwards."""
+    return feed.select("*", is_json_object(text).alias("__ok"), F.from_json(F.col(text), DEVICE_SCHEMA).alias("__p"))
+
+
+def payload_fields() -> list[F.Column]:
+    """The ten payload fields from ``__p``; all null when the text is not a JSON object."""
+    ok = F.col("__ok")
+    fields = [F.when(ok, F.col(f"__p.{f}")).alias(f) for f in DEVICE_FIELDS if f != "timestamp"]
+    return fields + [F.when(ok, F.timestamp_seconds(F.col("__p.timestamp"))).alias("timestamp")]
+
+
 def parse_devices(feed: DataFrame, text: str = "device") -> DataFrame:
     """``id`` plus the ten payload fields; a text that is not one complete JSON object gives
     all ten fields null."""
-    p = parse_object(text, DEVICE_SCHEMA).alias("p")
-    parsed = feed.select("id", p)
-    return parsed.select(
-        "id",
-        *[F.col(f"p.{f}").alias(f) for f in DEVICE_FIELDS if f != "timestamp"],
-        F.timestamp_seconds(F.col("p.timestamp")).alias("timestamp"),
-    )
+    return with_payload(feed, text).select("id", *payload_fields())
 
 
-def device_reject_reason(text: str = "device") -> F.Column:
-    """First reason a feed row cannot be used, or null."""
-    p = parse_object(text, "device_id bigint, timestamp bigint")
+def reject_reason(text: str = "device") -> F.Column:
+    """First reason a feed row cannot be used, or null (needs :func:`with_payload`)."""
     c = F.col(text)
     return (
         F.when(c.isNull(), F.lit("null_payload"))
         .when(is_blank(c), F.lit("empty_payload"))
-        .when(~is_json_object(c), F.lit("malformed"))
-        .when(p["device_id"].isNull(), F.lit("no_device_id"))
-        .when(p["timestamp"].isNull(), F.lit("no_timestamp"))
+        .when(~F.col("__ok"), F.lit("malformed"))
+        .when(F.col("__p.device_id").isNull(), F.lit("no_device_id"))
+        .when(F.col("__p.timestamp").isNull(), F.lit("no_timestamp"))
     )
 
 
@@ -130,11 +136,11 @@ def device_temp_percentiles_approx(
 def split_feed(raw: DataFrame, quarantine_path: str) -> DataFrame:
     """Write rejected rows (raw text and reason) to ``quarantine_path``; return the parsed
     remaining rows. The reason is computed once and the input is scanned once per output."""
-    checked = raw.withColumn("reason", device_reject_reason())
+    checked = with_payload(raw).withColumn("reason", reject_reason())
     checked.filter(F.col("reason").isNotNull()).select("id", "device", "reason").write.mode(
         "overwrite"
     ).parquet(quarantine_path)
-    return parse_devices(checked.filter(F.col("reason").isNull()))
+    return checked.filter(F.col("reason").isNull()).select("id", *payload_fields())
 
 
 def device_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.json import is_json_object, object_entries
-from quarry.operators.nested import count_numeric_keys
+from quarry.functions.json import is_json_object
+from quarry.operators.nested import is_int32_key
 from quarry.sources.files import read_table, spread
 
 # Child record with position as a struct (the declared schema of the sensor documents).
@@ -37,20 +37,22 @@ def docs(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "site_docs"))
 
 
-def source_text(body: str = "body") -> Column:
-    return F.get_json_object(F.col(body), "$.source")
+# One parse of a document gives its header and its source entries (each child kept as
+# JSON text, so children of any shape never fail the document).
+DOC_SCHEMA = "dc_id string, status string, source map<string, string>"
 
 
 def with_header(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``valid`` (complete JSON object), ``dc_id``, ``status`` and the ``source`` entries."""
-    head = F.from_json(F.col(body), "dc_id string, status string")
+    """Add ``valid`` (complete JSON object), ``dc_id``, ``status`` and the ``source`` entries
+    (null when the source is missing or not an object)."""
+    doc = F.from_json(F.col(body), DOC_SCHEMA)
     ok = is_json_object(body)
-    return df.select(
-        "*",
-        ok.alias("valid"),
-        F.when(ok, head["dc_id"]).alias("dc_id"),
-        F.when(ok, head["status"]).alias("status"),
-        F.when(ok, object_entries(source_text(body))).alias("source"),
+    return df.select("*", ok.alias("valid"), doc.alias("__doc")).select(
+        *df.columns,
+        "valid",
+        F.when(F.col("valid"), F.col("__doc.dc_id")).alias("dc_id"),
+        F.when(F.col("valid"), F.col("__doc.status")).alias("status"),
+        F.when(F.col("valid"), F.col("__doc.source")).alias("source"),
     )
 
 
@@ -104,12 +106,11 @@ def site_source_dynamic_children(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_source_numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: distinct source keys that are 32-bit integers, and all distinct keys."""
-    d = docs(spark, folder).select("doc_id", "body").distinct()
-    keys = F.array_distinct(F.json_object_keys(source_text()))
-    ok = is_json_object("body") & keys.isNotNull()
-    return d.filter(ok).select(
+    d = with_header(docs(spark, folder).select("doc_id", "body").distinct())
+    keys = F.map_keys("source")
+    return d.filter(F.col("valid") & F.col("source").isNotNull()).select(
         "doc_id",
-        count_numeric_keys(source_text()).cast("bigint").alias("numeric_keys"),
+        F.size(F.filter(keys, is_int32_key)).cast("bigint").alias("numeric_keys"),
         F.size(keys).cast("bigint").alias("keys"),
     )
 
@@ -124,9 +125,9 @@ def read_documents(raw: DataFrame, quarantine_path: str) -> DataFrame:
     headed.filter(~F.col("valid")).select("doc_id", "body").write.mode("overwrite").parquet(
         quarantine_path
     )
-    n = F.size(F.json_object_keys(source_text()))
+    n = F.size("source")
     return headed.filter(F.col("valid")).select(
-        "doc_id", "dc_id", "status", F.when(n >= 0, n).alias("sensors")
+        "doc_id", "dc_id", "status", F.when(F.col("source").isNotNull(), n).alias("sensors")
     )
 
 

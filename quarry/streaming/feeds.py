@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parse import ntz_as_utc_instant, truncate_ntz
 from quarry.operators.text import log_level, log_time
-from quarry.plans.devices import device_reject_reason, parse_devices
+from quarry.plans.devices import parse_devices, payload_fields, reject_reason, with_payload
 
 # Copies of a feed row (same id) arrive together in arrival (id) order; deduplication keeps
 # this many arrival numbers of state, not every id ever seen.
@@ -35,13 +35,13 @@ def device_parse_batches(table_path: str, quarantine_path: str):
     folder, so a replayed batch leaves the table unchanged."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", device_reject_reason())
+        checked = with_payload(batch).withColumn("reason", reject_reason())
         checked.filter(F.col("reason").isNotNull()).select("id", "device", "reason").write.mode(
             "overwrite"
         ).parquet(f"{quarantine_path}/batch={batch_id}")
-        parse_devices(checked.filter(F.col("reason").isNull())).write.mode("overwrite").parquet(
-            f"{table_path}/batch={batch_id}"
-        )
+        checked.filter(F.col("reason").isNull()).select("id", *payload_fields()).write.mode(
+            "overwrite"
+        ).parquet(f"{table_path}/batch={batch_id}")
 
     return write
 
