@@ -272,3 +272,35 @@ def test_top_k_per_group_matches_a_full_ranking(spark):
     for g in ("cold", "hot"):
         expected += [(g, r[1], r[2], i + 1) for i, r in enumerate([r for r in want if r[0] == g][:3])]
     assert sorted(map(tuple, got.select("g", "p", "v", "rank").collect())) == sorted(expected)
+
+
+def test_file_sinks_round_trip(spark, tmp_path, odd):
+    import os
+
+    from quarry.sources import files
+
+    raw = spark.read.parquet(f"{odd}/payment_master.parquet")
+    part = str(tmp_path / "by_payer")
+    files.partitioned_sink(raw.withColumn("bucket", F.pmod(F.xxhash64("physician_id"), F.lit(4))), part, ["bucket"])
+    back = files.delimited_scan(spark, part, sep=",", header=False)
+    assert back.count() == raw.count()
+    assert sorted(d for d in os.listdir(part) if d.startswith("bucket=")) == [f"bucket={i}" for i in range(4)]
+
+    js = str(tmp_path / "json")
+    files.json_sink(raw, js)
+    with pytest.raises(Exception):
+        files.json_sink(raw, js)
+    assert files.json_lines_scan(spark, js, raw.schema).exceptAll(raw).count() == 0
+
+    one = str(tmp_path / "one")
+    files.single_file_sink(raw, one)
+    assert len([f for f in os.listdir(one) if f.startswith("part-")]) == 1
+
+    text = str(tmp_path / "docs")
+    files.text_sink(rows_to_json(raw), text)
+    docs = files.json_lines_scan(spark, text, raw.schema)
+    assert docs.exceptAll(raw).count() == 0 and raw.exceptAll(docs).count() == 0
+
+    csv = str(tmp_path / "csv")
+    files.csv_sink(raw, csv, null_value="\\N")
+    assert files.csv_scan(spark, csv, null_value="\\N").exceptAll(raw).count() == 0
