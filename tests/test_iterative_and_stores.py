@@ -313,3 +313,13 @@ def test_pairs_summary_quartiles_are_values_near_their_rank(spark, medium, tmp_p
 def test_jobs_without_exact_sql_run_on_odd_rows(spark, odd, job):
     df = job(spark, odd)
     assert df.count() > 0
+
+
+def test_jdbc_parallel_range_read(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path / 'scan'};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = spark.range(1000).select(F.col("id").cast("int").alias("n"), (F.col("id") % 7).cast("int").alias("g"))
+    jdbc.jdbc_append(rows, url, "nums", props)
+    back = jdbc.jdbc_scan(spark, url, "nums", props, partition_column="n", lower=0, upper=1000, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.exceptAll(rows).count() == 0 and back.count() == 1000
