@@ -257,10 +257,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows without id can't be told apart by it, so all of them stay.
     """
     classes = near_duplicate_classes(docs).filter("doc_id = class_id")
-    kept = classes.groupBy("doc_id").agg(F.min("print").alias("_print"), F.count("*").alias("_rows"))
-    named = docs.join(kept, "doc_id").filter(text_print("text") == F.col("_print")).select(*(docs[c] for c in docs.columns), "_rows")
-    once = named.filter("_rows = 1").drop("_rows")
-    repeated = named.filter("_rows > 1").drop("_rows").dropDuplicates(["doc_id"])
+    kept = classes.groupBy(F.col("doc_id").alias("id")).agg(F.min("print").alias("print"), F.count("*").alias("rows"))
+    # Columns are named by table here, so a column of ``docs`` may have any name.
+    named = docs.alias("docs").join(kept, docs["doc_id"] == kept["id"])
+    named = named.filter(text_print("docs.text") == kept["print"])
+    columns = [F.col(f"docs.`{c}`") for c in docs.columns]
+    once = named.filter(kept["rows"] == 1).select(columns)
+    repeated = named.filter(kept["rows"] > 1).select(columns).dropDuplicates(["doc_id"])
     return once.unionByName(repeated).unionByName(docs.filter("doc_id is null"))
 
 

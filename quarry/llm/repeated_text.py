@@ -100,9 +100,9 @@ def anchors(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return triple[at[head]], starts[head], starts[tail]
 
 
-_ROWS = pa.schema([("name", pa.int64()), ("print", pa.int64()), ("doc_id", pa.int64()),
-                   ("first", pa.int32()), ("last", pa.int32()), ("repeats", pa.bool_())])
-_ROWS_SQL = "name long, print long, doc_id long, first int, last int, repeats boolean"
+_ROWS = pa.schema([(c, pa.int64()) for c in ("name", "print", "doc_id", "place")])
+#: ``place`` packs the first window, 15 bits for how many follow it, and whether they are repeats.
+_ROWS_SQL = "name long, print long, doc_id long, place long"
 
 
 def _combined(name, print_, doc, first, last) -> pa.RecordBatch:
@@ -115,7 +115,8 @@ def _combined(name, print_, doc, first, last) -> pa.RecordBatch:
     head = np.maximum.accumulate(np.where(same, 0, np.arange(len(name))))
     later = same & ((doc != doc[head]) | (first != first[head]))
     name = np.where(later, mix(doc.astype(_U) * _U(31) + first.astype(_U)), name)
-    columns = (name.view(np.int64), print_.view(np.int64), doc, first.astype(np.int32), last.astype(np.int32), later)
+    place = first.astype(np.int64) << 16 | (last - first).astype(np.int64) << 1 | later
+    columns = (name.view(np.int64), print_.view(np.int64), doc, place)
     return pa.record_batch([pa.array(c) for c in columns], schema=_ROWS)
 
 
@@ -139,6 +140,7 @@ def _anchor_rows(batches):
 
 def _window_rows(batches):
     for batch in batches:
+        batch = batch.filter(batch.column(2).is_valid())
         ids, asked = batch.column(0).to_numpy(), batch.column(2)
         for chunk in chunks(batch.column(1), SPACED):
             rows = asked.slice(chunk.first, len(chunk))
@@ -160,16 +162,18 @@ def _window_rows(batches):
 
 def _judged(rows: DataFrame) -> DataFrame:
     """Mark rows that repeat an earlier one; ``open`` ones share a name but not the print."""
-    group = Window.partitionBy("name").orderBy("print", "doc_id", "first")
+    group = Window.partitionBy("name").orderBy("print", "doc_id", "place")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.lag(F.struct("print", "doc_id", "first")).over(group)
+    first = F.shiftright("place", 16)
+    before = F.lag(F.struct("print", "doc_id", first.alias("first"))).over(group)
     earlier = (before["print"] == F.col("print")) & (
-        F.struct(before["doc_id"], before["first"]) < F.struct("doc_id", "first"))
+        F.struct(before["doc_id"], before["first"]) < F.struct(F.col("doc_id"), first))
     return rows.select(
-        "name", "doc_id", "first", "last",
-        (F.col("repeats") | F.coalesce(earlier, F.lit(False))).alias("repeats"),
+        "name", "doc_id", first.alias("first"), (first + F.shiftright("place", 1) % 32768).alias("last"),
+        (F.col("place") % 2 == 1).alias("known"),
+        F.coalesce(earlier, F.lit(False)).alias("later"),
         (F.min("print").over(whole) != F.max("print").over(whole)).alias("open"),
-    )
+    ).withColumn("repeats", F.col("known") | F.col("later")).drop("known", "later")
 
 
 _OUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
@@ -214,7 +218,8 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     span = F.struct("first", "last")
     asked = found.filter("not repeats").groupBy("doc_id").agg(
         F.collect_list(F.struct("name", "first", "last")).alias("asked"))
-    single = _judged(named.join(asked, "doc_id").mapInArrow(_window_rows, _ROWS_SQL))
+    # Both left joins deal out the texts in the same way, so Spark shuffles them once.
+    single = _judged(docs.join(asked, "doc_id", "left").mapInArrow(_window_rows, _ROWS_SQL))
     spans = (found.filter("repeats").select("doc_id", "first", "last")
              .unionByName(single.filter("repeats").select("doc_id", "first", "last"))
              .groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
