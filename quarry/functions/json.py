@@ -15,16 +15,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the text is one complete JSON object (nothing but blanks after it).
+def is_json_value(c: Column | str) -> Column:
+    """True when the text is exactly one complete JSON value, with any white space around it.
 
-    ``json_object_keys`` is null for malformed or truncated text and for non-objects;
-    the trailing-brace test rejects text with junk after a complete object.
+    Put between brackets, such a text is an array of one element; junk or a second value
+    after the first one breaks the array or makes it longer.
     """
-    c = _col(c)
-    return F.coalesce(
-        F.json_object_keys(c).isNotNull() & F.rtrim(c).endswith("}"), F.lit(False)
-    )
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1, F.lit(False))
+
+
+def is_json_object(c: Column | str) -> Column:
+    """True when the text is exactly one complete JSON object."""
+    return is_json_value(c) & F.json_object_keys(_col(c)).isNotNull()
+
+
+def json_text(value: Column) -> Column:
+    """The text of a variant that holds a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def parse_object(c: Column | str, schema: str) -> Column:

@@ -17,9 +17,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
 from quarry.operators.skew import DEFAULT_MAX_ROWS, chunk_hot_keys, chunk_window, lead_across_chunks
 
 _SRC = "__scd2_src"
@@ -74,16 +75,28 @@ def split_null_safe(df: DataFrame, column: str, value: Column) -> tuple[DataFram
 
 def lead_with_default(
     df: DataFrame, keys: Sequence[str], order: str, value: str, default, name: str | None = None,
-    max_rows_per_task: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
-    """Add the next row's ``value`` within each key in ascending ``order``; the last row of
-    a key gets ``default`` (a Python literal). Hot keys are split over tasks by order
-    ranges, which is exact when ``value`` is the order column itself."""
-    chunked = chunk_hot_keys(df, keys, order, max_rows_per_task)
-    w = chunk_window(keys, F.col(order))
-    nxt = lead_across_chunks(order, w) if value == order else F.lead(value, 1).over(w)
-    out = chunked.withColumn(name or f"next_{value}", F.coalesce(nxt, F.lit(default)))
-    return out.drop("__chunk", "__bounds")
+    """Add the next row's ``value`` within each key in ascending ``order``; the last row of a key
+    gets ``default`` (a Python literal), and a next value that is null stays null.
+
+    Rows are cut into ranges of (keys, order), so a key of any size spreads over many tasks. The
+    last row of a key in one range takes its next value from the first row of the range that
+    follows. Nulls in ``order`` come first.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*keys, order).withColumn("__part", F.spark_partition_id()))
+    here = F.struct(F.col(value).alias("v"))
+    firsts = ranged.groupBy(*keys, "__part").agg(F.min_by(here, F.struct(order)).alias("__first"))
+    later = F.lead("__first").over(Window.partitionBy(*keys).orderBy("__part"))
+    edges = firsts.select(*(F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)),
+                          F.col("__part").alias("__edge"), later.alias("__later"))
+    same = F.col("__part") == F.col("__edge")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__key{i}"))
+    inside = F.lead(here).over(Window.partitionBy(*keys, "__part").orderBy(order))
+    following = ranged.withColumn("__next", inside).join(edges, same, "left").withColumn(
+        "__next", F.coalesce("__next", "__later"))
+    result = F.when(F.col("__next").isNull(), F.lit(default)).otherwise(F.col("__next.v"))
+    return following.select(*df.columns, result.alias(name or f"next_{value}"))
 
 
 def scd2_close_versions(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.json import object_entries
+from quarry.functions.json import is_json_value, object_entries
 
 
 def json_strings_to_table(df: DataFrame, col: str, schema: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -29,8 +29,10 @@ def json_array_to_rows(df: DataFrame, col: str, element_schema: str, keep: Seque
 
 
 def json_extract_paths(df: DataFrame, col: str, paths: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """Values by JSON path as text, with no schema: ``{"name": "$.a.b"}``."""
-    return df.select(*keep, *[F.get_json_object(F.col(col), p).alias(n) for n, p in paths.items()])
+    """Values by JSON path as text, with no schema: ``{"name": "$.a.b"}``. Text that isn't
+    exactly one JSON value gives nulls."""
+    valid = F.when(is_json_value(col), F.col(col))
+    return df.select(*keep, *[F.get_json_object(valid, p).alias(n) for n, p in paths.items()])
 
 
 def rows_to_json(df: DataFrame, name: str = "value") -> DataFrame:

@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.json import is_json_object
+from quarry.functions.json import is_json_object, json_text
 from quarry.functions.parse import is_blank
 from quarry.operators.nested import json_array_to_rows, json_extract_paths
 from quarry.sources.files import read_table, single_file_sink
 
-# Declared payload schema; timestamp is read as an integer and converted below.
+# Declared payload schema; timestamp is read as an integer and converted below. Text fields are
+# read as variants, because the JSON reader would turn numbers and objects into text.
 DEVICE_SCHEMA = (
-    "battery_level bigint, c02_level bigint, cca3 string, cn string, device_id bigint, "
-    "device_type string, signal bigint, ip string, temp bigint, timestamp bigint"
+    "battery_level bigint, c02_level bigint, cca3 variant, cn variant, device_id bigint, "
+    "device_type variant, signal bigint, ip variant, temp bigint, timestamp bigint"
 )
+TEXT_FIELDS = {"cca3", "cn", "device_type", "ip"}
 DEVICE_FIELDS = [
     "battery_level", "c02_level", "cca3", "cn", "device_id", "device_type", "signal", "ip",
     "temp", "timestamp",
@@ -37,7 +39,8 @@ def with_payload(feed: DataFrame, text: str = "device") -> DataFrame:
 def payload_fields() -> list[F.Column]:
     """The ten payload fields from ``__p``; all null when the text is not a JSON object."""
     ok = F.col("__ok")
-    fields = [F.when(ok, F.col(f"__p.{f}")).alias(f) for f in DEVICE_FIELDS if f != "timestamp"]
+    values = {f: json_text(F.col(f"__p.{f}")) if f in TEXT_FIELDS else F.col(f"__p.{f}") for f in DEVICE_FIELDS}
+    fields = [F.when(ok, v).alias(f) for f, v in values.items() if f != "timestamp"]
     return fields + [F.when(ok, F.timestamp_seconds(F.col("__p.timestamp"))).alias("timestamp")]
 
 
@@ -47,13 +50,20 @@ def parse_devices(feed: DataFrame, text: str = "device") -> DataFrame:
     return with_payload(feed, text).select("id", *payload_fields())
 
 
-def reject_reason(text: str = "device") -> F.Column:
-    """First reason a feed row cannot be used, or null (needs :func:`with_payload`)."""
+def parse_failure(text: str = "device") -> F.Column:
+    """Why a feed row's text isn't a JSON object, or null (needs :func:`with_payload`)."""
     c = F.col(text)
     return (
         F.when(c.isNull(), F.lit("null_payload"))
         .when(is_blank(c), F.lit("empty_payload"))
         .when(~F.col("__ok"), F.lit("malformed"))
+    )
+
+
+def reject_reason(text: str = "device") -> F.Column:
+    """First reason a feed row cannot be used, or null: also rows without device or time."""
+    return (
+        parse_failure(text)
         .when(F.col("__p.device_id").isNull(), F.lit("no_device_id"))
         .when(F.col("__p.timestamp").isNull(), F.lit("no_timestamp"))
     )

@@ -360,27 +360,16 @@ def payments_json_with_id(spark: SparkSession, folder: str) -> DataFrame:
 NESTED_PAYMENT = "payments"
 
 
-def nest_payments(typed_raw: DataFrame, max_list: int = 100_000) -> DataFrame:
+def nest_payments(typed_raw: DataFrame, parts: int = 64) -> DataFrame:
     """One record per physician holding the list of its payments.
 
-    A physician with more than ``max_list`` payments is split over several records (a
-    hashed sub-key), so no single list, and no single task, has to hold an unbounded group.
+    Lists are first collected over ``parts`` hashed parts of each physician, so that the rows
+    of a very active one are gathered by many tasks; only finished lists meet in one place.
     """
-    sizes = rel.join_group_size(
-        typed_raw.withColumn("_k", F.coalesce(F.col("physician_id"), F.lit(""))), ["_k"], "_n"
-    )
-    parts = F.ceil(F.col("_n") / F.lit(max_list))
-    sub = F.pmod(F.xxhash64("record_id", "payer", "amount"), parts)
-    return (
-        sizes.withColumn("_part", sub)
-        .groupBy("physician_id", "_part")
-        .agg(
-            F.collect_list(F.struct("record_id", "payer", "amount", "Nature_of_payment")).alias(
-                NESTED_PAYMENT
-            )
-        )
-        .drop("_part")
-    )
+    part = F.pmod(F.xxhash64("record_id", "payer", "amount"), F.lit(parts))
+    payment = F.struct("record_id", "payer", "amount", "Nature_of_payment")
+    lists = typed_raw.groupBy("physician_id", part.alias("_part")).agg(F.collect_list(payment).alias("_list"))
+    return lists.groupBy("physician_id").agg(F.flatten(F.collect_list("_list")).alias(NESTED_PAYMENT))
 
 
 def flatten_selected(nested: DataFrame, natures=("Gift", "Honoraria")) -> DataFrame:

@@ -107,7 +107,7 @@ def site_source_dynamic_children(spark: SparkSession, folder: str) -> DataFrame:
 def site_source_numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: distinct source keys that are 32-bit integers, and all distinct keys."""
     d = with_header(docs(spark, folder).select("doc_id", "body").distinct())
-    keys = F.map_keys("source")
+    keys = F.array_distinct(F.map_keys("source"))
     return d.filter(F.col("valid") & F.col("source").isNotNull()).select(
         "doc_id",
         F.size(F.filter(keys, is_int32_key)).cast("bigint").alias("numeric_keys"),
@@ -160,7 +160,7 @@ def site_dc_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
     return per_doc.groupBy("dc_id").agg(
         F.count(F.lit(1)).alias("docs"),
         F.sum("n").cast("bigint").alias("readings"),
-        (F.sum("tsum") / F.sum("tcnt")).alias("avg_temp"),
+        F.try_divide(F.sum("tsum"), F.sum("tcnt")).alias("avg_temp"),
         F.max("cmax").alias("max_c02"),
     )
 

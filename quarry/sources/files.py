@@ -2,7 +2,8 @@
 
 Every reader returns a lazy DataFrame; every writer is one Spark write action. Readers
 that infer a schema cost an extra pass over the input, so the typed jobs declare schemas
-instead and the inferring readers are opt-in.
+instead and the inferring readers are opt-in. CSV readers accept line breaks inside quoted
+fields; such files can't be split, so large feeds should come as many files.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def csv_scan(spark: SparkSession, path: str, null_value: str | None = None) -> D
     With a ``null_value`` marker (such as ``\\N``), only that marker reads as null and a
     quoted empty field stays an empty string; by default both read as null.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
@@ -49,7 +50,7 @@ def csv_scan_inferred(
     spark: SparkSession, path: str, null_value: str | None = None
 ) -> DataFrame:
     """CSV with a header, column types inferred (one extra scan); ``null_value`` reads as null."""
-    options = {"header": True, "inferSchema": True}
+    options = {"header": True, "inferSchema": True, "multiLine": True}
     if null_value is not None:
         options["nullValue"] = null_value
     return spark.read.csv(path, **options)
@@ -63,7 +64,7 @@ def csv_scan_typed(
     header: bool = True,
 ) -> DataFrame:
     """CSV under a declared schema: no inference pass, and ``null_value`` reads as null."""
-    reader = spark.read.schema(schema).option("header", header)
+    reader = spark.read.schema(schema).option("header", header).option("multiLine", True)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
@@ -79,6 +80,7 @@ def delimited_scan(
         .option("sep", sep)
         .option("header", header)
         .option("inferSchema", False)
+        .option("multiLine", True)
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)

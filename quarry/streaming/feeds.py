@@ -2,40 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import ntz_as_utc_instant, truncate_ntz
 from quarry.operators.text import log_level, log_time
-from quarry.plans.devices import parse_devices, payload_fields, reject_reason, with_payload
+from quarry.plans.devices import parse_devices, parse_failure, payload_fields, with_payload
 
-# Copies of a feed row (same id) arrive together in arrival (id) order; deduplication keeps
-# this many arrival numbers of state, not every id ever seen.
-DEDUP_HORIZON_IDS = 10_000_000
 
-
-def dedup_by_arrival(stream: DataFrame, horizon: int = DEDUP_HORIZON_IDS) -> DataFrame:
-    """Drop repeated feed rows (same id) with state bounded by an arrival-number horizon.
-
-    The arrival number is used as a clock (one second per row); it is shifted by one
-    horizon so that even arrival number 0 lies after the initial watermark.
-    """
-    arrival = F.timestamp_seconds(F.col("id") + F.lit(horizon + 1))
-    return (
-        stream.withColumn("_arrival", arrival)
-        .withWatermark("_arrival", f"{horizon} seconds")
-        .dropDuplicatesWithinWatermark(["id"])
-        .drop("_arrival")
-    )
+def _stored_ids(spark: SparkSession, path: str, batch_id: int, low: int, high: int) -> DataFrame:
+    """Ids between ``low`` and ``high`` that batches before ``batch_id`` stored under ``path``."""
+    stored = spark.read.schema("id bigint, batch bigint").parquet(path)
+    return stored.filter(F.col("batch") < batch_id).filter(F.col("id").between(low, high)).select("id")
 
 
 def device_parse_batches(table_path: str, quarantine_path: str):
-    """A ``foreachBatch`` function: parsed rows to ``table_path/batch=<n>`` and rejected rows,
-    with their reason, to ``quarantine_path/batch=<n>``. Both writes overwrite the batch's own
-    folder, so a replayed batch leaves the table unchanged."""
+    """A ``foreachBatch`` function: parsed rows to ``table_path/batch=<n>``, and texts that aren't
+    JSON objects, with the reason, to ``quarantine_path/batch=<n>``.
+
+    Copies of a row (same id) are stored once, however late they come: a batch is compared with
+    the ids that earlier batches stored in its own id range, which file statistics narrow down.
+    Both writes overwrite the batch's own folder, so a replayed batch changes nothing.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = with_payload(batch).withColumn("reason", reject_reason())
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates(["id"])
+        span = batch.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
+        if batch_id and span.low is not None:
+            for path in (table_path, quarantine_path):
+                rows = rows.join(_stored_ids(spark, path, batch_id, span.low, span.high), "id", "left_anti")
+        checked = with_payload(rows).withColumn("reason", parse_failure())
         checked.filter(F.col("reason").isNotNull()).select("id", "device", "reason").write.mode(
             "overwrite"
         ).parquet(f"{quarantine_path}/batch={batch_id}")
@@ -48,9 +45,7 @@ def device_parse_batches(table_path: str, quarantine_path: str):
 
 def device_parse_stream(stream: DataFrame, table_path: str, quarantine_path: str):
     """Writer for the continuous parse job (start it with :func:`run_available` or a trigger)."""
-    return dedup_by_arrival(stream).writeStream.foreachBatch(
-        device_parse_batches(table_path, quarantine_path)
-    )
+    return stream.writeStream.foreachBatch(device_parse_batches(table_path, quarantine_path))
 
 
 def device_hourly_stream(stream: DataFrame, lateness: str = "7 hours") -> DataFrame:

@@ -250,7 +250,7 @@ def test_lead_with_default_and_cell_puts(spark):
     from quarry.sources.cells import cell_put
 
     df = spark.createDataFrame([("a", 1), ("a", 5), ("a", 3), ("b", 2)], "k string, t int")
-    got = sorted(map(tuple, lead_with_default(df, ["k"], "t", "t", 99, max_rows_per_task=1).collect()))
+    got = sorted(map(tuple, lead_with_default(df, ["k"], "t", "t", 99).collect()))
     assert got == [("a", 1, 3), ("a", 3, 5), ("a", 5, 99), ("b", 2, 99)]
     rows = spark.createDataFrame([("r1", "x", "1", 0), ("r1", None, "2", 1), (None, "z", "3", 2)],
                                  "key string, a string, b string, seq int")
