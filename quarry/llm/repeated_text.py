@@ -164,16 +164,14 @@ def _judged(rows: DataFrame) -> DataFrame:
     """Mark rows that repeat an earlier one; ``open`` ones share a name but not the print."""
     group = Window.partitionBy("name").orderBy("print", "doc_id", "place")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.shiftright("place", 16)
-    before = F.lag(F.struct("print", "doc_id", first.alias("first"))).over(group)
-    earlier = (before["print"] == F.col("print")) & (
-        F.struct(before["doc_id"], before["first"]) < F.struct(F.col("doc_id"), first))
-    return rows.select(
-        "name", "doc_id", first.alias("first"), (first + F.shiftright("place", 1) % 32768).alias("last"),
-        (F.col("place") % 2 == 1).alias("known"),
-        F.coalesce(earlier, F.lit(False)).alias("later"),
-        (F.min("print").over(whole) != F.max("print").over(whole)).alias("open"),
-    ).withColumn("repeats", F.col("known") | F.col("later")).drop("known", "later")
+    lag = {c: F.lag(c).over(group) for c in ("print", "doc_id", "place")}
+    rows = rows.withColumns({f"last_{c}": before for c, before in lag.items()} | {
+        "open": F.min("print").over(whole) != F.max("print").over(whole)})
+    first, last_first = F.shiftright("place", 16), F.shiftright("last_place", 16)
+    earlier = (F.col("last_doc_id") < F.col("doc_id")) | ((F.col("last_doc_id") == F.col("doc_id")) & (last_first < first))
+    later = F.coalesce((F.col("last_print") == F.col("print")) & earlier, F.lit(False))
+    return rows.select("name", "doc_id", first.alias("first"), (first + F.shiftright("place", 1) % 32768).alias("last"),
+                       "open", ((F.col("place") % 2 == 1) | later).alias("repeats"))
 
 
 _OUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
