@@ -20,6 +20,9 @@ from quarry.session import cut_lineage, scratch_path
 MAGIC, BLANK = "WARC/1.1\r\n", "\r\n\r\n"
 #: Payloads from this size on are stored once; later pages refer to the first.
 LEAST_REVISIT = 0
+#: Digests of repeated payloads (under 100 bytes each) that are sent to every task; more are joined
+#: by a shuffle of the pages.
+SENT_DIGESTS = 500_000
 HEX32, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -40,9 +43,9 @@ def write_warc(pages: DataFrame, path: str, least: int = LEAST_REVISIT) -> None:
     pages = pages.select("page_id", F.coalesce(F.col("url"), F.lit("")).alias("url"),
                          F.coalesce(F.col("html"), F.lit("")).alias("html"))
     pages = pages.withColumn("digest", base32_sha1(F.col("html").cast("binary")))
-    first = pages.filter(F.octet_length("html") >= least).groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    pages = pages.join(first, "digest", "left")
+    first = cut_lineage(pages.filter(F.octet_length("html") >= least).groupBy("digest").agg(
+        F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    pages = pages.join(F.broadcast(first) if first.count() <= SENT_DIGESTS else first, "digest", "left")
     revisit = F.col("first") != F.col("page_id")
     revisit = F.coalesce(revisit, F.lit(False))
     uri = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
