@@ -12,11 +12,11 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import text_timestamp
-from quarry.operators.history import gap_column, scd2_merge, split_null_safe
+from quarry.operators.history import gap_column, scd2_merge
 from quarry.operators.skew import DEFAULT_MAX_ROWS, chunk_hot_keys, chunk_window, lead_across_chunks
 from quarry.sources.files import delimited_scan, read_table
 
@@ -144,10 +144,25 @@ def member_history_open_split(spark: SparkSession, folder: str) -> DataFrame:
     Null ends count as closed; the open and closed parts together hold every input row.
     """
     history = read_table(spark, folder, "member_history")
-    open_rows, closed_rows = split_null_safe(history, END, F.lit(OPEN_END))
-    return open_rows.withColumn("is_open", F.lit(True)).unionByName(
-        closed_rows.withColumn("is_open", F.lit(False))
-    )
+    return history.withColumn("is_open", F.col(END).eqNullSafe(F.lit(OPEN_END)))
+
+
+def history_gaps(history: DataFrame) -> DataFrame:
+    """Periods between the versions of an id that no version covers: id, last_end, next_start.
+
+    A version covers the time up to one hour after its end, where its successor starts; one
+    without an end, or that ends an hour or more before it starts, covers nothing.
+    """
+    cover = history.filter(F.col(END) + F.expr("INTERVAL 1 HOUR") > F.col(START)).select("id", START, END)
+    before = Window.partitionBy("id").orderBy(START).rowsBetween(Window.unboundedPreceding, -1)
+    return cover.withColumn("last_end", F.max(END).over(before)).filter(
+        F.col(START) > F.col("last_end") + F.expr("INTERVAL 1 HOUR")
+    ).select("id", "last_end", F.col(START).alias("next_start"))
+
+
+def member_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Times at which a member has no valid version in the merged history."""
+    return history_gaps(merged_member_history(spark, folder))
 
 
 def member_history_chain_check(
@@ -281,3 +296,12 @@ SELECT s.id, s.start_dt,
   END AS kind
 FROM s
 """
+
+MEMBER_HISTORY_GAPS_SQL = f"""
+WITH cover AS (
+  SELECT id, start_dt, end_dt FROM ({MERGED_HISTORY_SQL}) WHERE end_dt + INTERVAL 1 HOUR > start_dt)
+SELECT DISTINCT c.id, (SELECT max(p.end_dt) FROM cover p WHERE p.id = c.id AND p.start_dt < c.start_dt) AS last_end,
+       c.start_dt AS next_start
+FROM cover c
+WHERE c.start_dt > (SELECT max(p.end_dt) FROM cover p WHERE p.id = c.id AND p.start_dt < c.start_dt) + INTERVAL 1 HOUR
+"""

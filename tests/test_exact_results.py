@@ -6,6 +6,7 @@ from quarry.functions.json import is_json_object
 from quarry.operators.history import lead_with_default
 from quarry.operators.nested import json_extract_paths
 from quarry.plans.devices import parse_devices
+from quarry.plans.members import history_gaps
 from quarry.plans.payments import nest_payments
 from quarry.plans.sites import site_dc_sensor_stats, site_source_numeric_keys
 from quarry.sources.files import csv_scan
@@ -51,6 +52,16 @@ def test_sites_without_temperature_and_repeated_keys(spark, tmp_path):
     assert {r.doc_id: (r.numeric_keys, r["keys"]) for r in site_source_numeric_keys(spark, str(tmp_path)).collect()} == {0: (0, 0), 1: (2, 3)}
 
 
+def test_gaps_between_versions(spark):
+    versions = [("a", "01 00", "01 09"), ("a", "01 10", "02 00"), ("a", "01 12", "01 13"), ("a", "03 00", "03 05"),
+                ("a", "03 00", "03 05"), ("a", "04 00", None), ("b", "01 00", "01 01"), ("a", "02 12", "02 10")]
+    rows = [(i, f"2024-01-{s}:00:00", e and f"2024-01-{e}:00:00") for i, s, e in versions]
+    df = spark.createDataFrame(rows, "id string, s string, e string").selectExpr(
+        "id", "timestamp(s) start_dt", "timestamp(e) end_dt")
+    got = [(r.id, str(r.last_end), str(r.next_start)) for r in history_gaps(df).collect()]
+    assert got == [("a", "2024-01-02 00:00:00", "2024-01-03 00:00:00")]
+
+
 def test_csv_fields_keep_line_breaks(spark, tmp_path):
     rows = [("1", "two\nlines"), ("2", "plain")]
     spark.createDataFrame(rows, "id string, payer string").write.option("header", True).csv(f"{tmp_path}/feed")
