@@ -1,6 +1,6 @@
 """Vectorised word finding and hashing for Arrow batches of text.
 
-A batch is handled in chunks of a few MB, so that memory follows the chunk (or the one
+A batch is handled in chunks of about 1 MB, so that memory follows the chunk (or the one
 longest text), not the batch. In a chunk, texts are joined by a separator byte; words never
 cross it. Hashes depend on the bytes of a word only, so every task names words alike.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1_000_000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
