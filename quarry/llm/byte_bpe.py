@@ -134,15 +134,9 @@ class _Found(dict):
         return self.known[word]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "ids",
-           pattern: str = PATTERN) -> DataFrame:
-    """Add ``out``: the text's token ids, packed as little-endian unsigned 32-bit integers.
-
-    No special tokens are recognised. Null and empty texts have no tokens. An existing column
-    ``out`` is replaced. ``ranks`` must hold all 256 single bytes.
-    """
+def _encoder(docs: DataFrame, ranks: dict[bytes, int], text: str, out: str, pattern: str):
+    """A function that appends the token ids ``out`` to Arrow batches of ``docs``."""
     bpe, split = ByteBPE(ranks), regex.compile(pattern)
-    docs = docs.drop(out)
     column = docs.columns.index(text)
     # A broadcast value lives as long as a worker process, so its tasks can share what they find.
     memory = docs.sparkSession.sparkContext.broadcast({})
@@ -163,7 +157,31 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: st
                 packed.append(np.fromiter(chain.from_iterable(map(ids.__getitem__, words)), "<u4").tobytes())
             yield batch.append_column(out, pa.array(packed, pa.binary()))
 
-    return docs.mapInArrow(run, docs.withColumn(out, F.lit(None).cast("binary")).schema)
+    return run
+
+
+def _decoder(column: int, ranks: dict[bytes, int], out: str):
+    """A function that appends the bytes ``out`` that the ids in ``column`` stand for."""
+    tokens = {rank: token for token, rank in ranks.items()}
+
+    def run(batches):
+        for batch in batches:
+            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(v.as_py() or b"", "<u4").tolist()))
+                     for v in batch.column(column)]
+            yield batch.append_column(out, pa.array(texts, pa.binary()))
+
+    return run
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "ids",
+           pattern: str = PATTERN) -> DataFrame:
+    """Add ``out``: the text's token ids, packed as little-endian unsigned 32-bit integers.
+
+    No special tokens are recognised. Null and empty texts have no tokens. An existing column
+    ``out`` is replaced. ``ranks`` must hold all 256 single bytes.
+    """
+    docs = docs.drop(out)
+    return docs.mapInArrow(_encoder(docs, ranks, text, out, pattern), docs.withColumn(out, F.lit(None).cast("binary")).schema)
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -171,17 +189,27 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", out: str
 
     An existing column ``out`` is replaced; an id outside the vocabulary raises ``KeyError``.
     """
-    tokens = {rank: token for token, rank in ranks.items()}
     docs = docs.drop(out)
-    column = docs.columns.index(ids)
+    return docs.mapInArrow(_decoder(docs.columns.index(ids), ranks, out), docs.withColumn(out, F.lit(None).cast("binary")).schema)
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """Replace ``text`` by ``ids``, its token ids, and ``decoded``, the bytes that they decode to.
+
+    Same as ``encode`` and then ``decode``, but with one Python process for each task, not two.
+    Existing columns ``ids`` and ``decoded`` are replaced.
+    """
+    docs = docs.drop("ids", "decoded")
+    encoded = _encoder(docs, ranks, text, "ids", PATTERN)
+    decoded = _decoder(len(docs.columns), ranks, "decoded")
+    column = docs.columns.index(text)
 
     def run(batches):
-        for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(v.as_py() or b"", "<u4").tolist()))
-                     for v in batch.column(column)]
-            yield batch.append_column(out, pa.array(texts, pa.binary()))
+        for batch in decoded(encoded(batches)):
+            yield batch.remove_column(column)
 
-    return docs.mapInArrow(run, docs.withColumn(out, F.lit(None).cast("binary")).schema)
+    added = {name: F.lit(None).cast("binary") for name in ("ids", "decoded")}
+    return docs.mapInArrow(run, docs.drop(text).withColumns(added).schema)
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -191,8 +219,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def token_report(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """One row per document: number of tokens, and digests of the ids and of the decoded bytes."""
-    coded = decode(encode(docs.select("doc_id", "text"), ranks).select("doc_id", "ids"), ranks)
-    return coded.select(
+    return round_trip(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

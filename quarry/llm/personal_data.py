@@ -203,6 +203,25 @@ def _free(spans: list[tuple[int, int, int, bool]], found: list[tuple[int, int, i
     return [f for f in found if not (i := bisect_right(starts, f[2] - 1)) or ends[i - 1] <= f[1]]
 
 
+def _labelled(texts: list[str], field: SkipChainField) -> list[list[tuple[int, int, int, bool]]]:
+    """(kind, start, end, found by a pattern) of all personal data in each text, in order."""
+    spans = [[(*s, True) for s in pattern_spans(t)] for t in texts]
+    found = [mentions(t) for t in texts]
+    shapes = np.array([m[2] for ms in found for m in ms], np.int64)
+    if len(shapes):
+        fixed = np.array([x for t, ms in zip(texts, found, strict=True) for x in (_known(t, ms) if ms else [])], np.int64)
+        chance = field.label(shapes, _links(found), fixed)
+        best, at = chance.argmax(axis=1), 0
+        for own, ms in zip(spans, found, strict=True):
+            new, end = [], 0
+            for i, m in enumerate(ms, at):
+                if best[i] and not fixed[i] and chance[i, best[i]] >= SURE and m[0] >= end:
+                    new.append((int(best[i]) - 1, m[0], end := m[1]))
+            at += len(ms)
+            own += [(*s, False) for s in _free(own, new)]
+    return [sorted(s) for s in spans]
+
+
 def find_personal_data(docs: DataFrame, text: str = "text", field: SkipChainField | None = None) -> DataFrame:
     """Add ``personal``: spans with ``kind``, ``start``, ``end`` (code points) and ``pattern``.
 
@@ -217,45 +236,35 @@ def find_personal_data(docs: DataFrame, text: str = "text", field: SkipChainFiel
 
     def run(batches):
         for batch in batches:
-            texts = [v.as_py() or "" for v in batch.column(column)]
-            spans = [[(*s, True) for s in pattern_spans(t)] for t in texts]
-            found = [mentions(t) for t in texts]
-            shapes = np.array([m[2] for ms in found for m in ms], np.int64)
-            if len(shapes):
-                fixed = np.array([x for t, ms in zip(texts, found, strict=True) for x in (_known(t, ms) if ms else [])], np.int64)
-                chance = field.label(shapes, _links(found), fixed)
-                best, at = chance.argmax(axis=1), 0
-                for own, ms in zip(spans, found, strict=True):
-                    new, end = [], 0
-                    for i, m in enumerate(ms, at):
-                        if best[i] and not fixed[i] and chance[i, best[i]] >= SURE and m[0] >= end:
-                            new.append((int(best[i]) - 1, m[0], end := m[1]))
-                    at += len(ms)
-                    own += [(*s, False) for s in _free(own, new)]
-            rows = [[{"kind": KINDS[k], "start": a, "end": b, "pattern": p} for k, a, b, p in sorted(s)] for s in spans]
+            found = _labelled([v.as_py() or "" for v in batch.column(column)], field)
+            rows = [[{"kind": KINDS[k], "start": a, "end": b, "pattern": p} for k, a, b, p in spans] for spans in found]
             yield batch.append_column("personal", pa.array(rows, _SPANS))
 
     return docs.mapInArrow(run, docs.withColumn("personal", F.lit(None).cast(_SPANS_SQL)).schema)
 
 
-def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace each span in ``text`` by its kind, as ``[EMAIL]``; overlapping spans become one."""
-    found = find_personal_data(docs, text)
-    column = found.columns.index(text)
+def mask_personal_data(docs: DataFrame, text: str = "text", field: SkipChainField | None = None) -> DataFrame:
+    """Replace each span in ``text`` by its kind, as ``[EMAIL]``; overlapping spans become one.
+
+    Spans are those of ``find_personal_data``. Null texts stay null, and all columns stay.
+    """
+    field = field or learn_field(docs, text)
+    column = docs.columns.index(text)
 
     def run(batches):
         for batch in batches:
+            texts = batch.column(column).to_pylist()
             out = []
-            for value, spans in zip(batch.column(column).to_pylist(), batch.column("personal").to_pylist(), strict=True):
+            for value, spans in zip(texts, _labelled([t or "" for t in texts], field), strict=True):
                 parts, end = [], 0
-                for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-                    if span["start"] >= end:
-                        parts += [value[end : span["start"]], f"[{span['kind'].upper()}]"]
-                    end = max(end, span["end"])
+                for kind, start, stop, _ in sorted(spans, key=lambda s: (s[1], -s[2])):
+                    if start >= end:
+                        parts += [value[end:start], f"[{KINDS[kind].upper()}]"]
+                    end = max(end, stop)
                 out.append("".join((*parts, value[end:])) if parts else value)
-            yield batch.set_column(column, text, pa.array(out, pa.string())).drop_columns(["personal"])
+            yield batch.set_column(column, text, pa.array(out, pa.string()))
 
-    return found.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

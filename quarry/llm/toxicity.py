@@ -76,7 +76,7 @@ def text_features(docs: DataFrame, lexicon: list[int]) -> DataFrame:
 
     def run(batches):
         insults, you = (Vocabulary([w.encode() for w in words]) for words in (INSULTS, YOU))
-        kinds = np.zeros((4, 256), np.int64)
+        kinds = np.zeros((4, 256), np.int32)
         kinds[0, 65:91] = 1
         kinds[1, [33, 63]] = 1
         kinds[2, [*range(48, 58), *b"@$*#"]] = 1
@@ -98,7 +98,7 @@ def text_features(docs: DataFrame, lexicon: list[int]) -> DataFrame:
                 text = np.searchsorted(chunk.bounds, place, side="right") - 1
                 low = np.maximum(place - NEAR, chunk.bounds[text])
                 high = np.minimum(place + NEAR + 1, chunk.bounds[text + 1])
-                totals = np.concatenate((np.zeros((4, 1), np.int64), np.cumsum(kinds[:, data], axis=1)), axis=1)
+                totals = np.concatenate((np.zeros((4, 1), np.int32), np.cumsum(kinds[:, data], axis=1, dtype=np.int32)), axis=1)
                 inside = totals[:, chunk.ends] - totals[:, chunk.starts]
                 disguised = (inside[2] > 0) & (inside[3] > 0)
                 sums = np.stack((hit, hit & (said[high] > said[low]), inside[0], inside[1], disguised))
