@@ -26,7 +26,7 @@ from quarry.llm.words import hash_spans, mix
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Pre-tokens whose ids a Python worker remembers, from one task to the next.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 _U = np.uint64
 

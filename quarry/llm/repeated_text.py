@@ -40,6 +40,9 @@ NAMES = 3
 _U = np.uint64
 _PLACE_BITS = 28
 
+#: Bytes of text in which equal anchors are combined before the shuffle.
+CHUNK_BYTES = 2_000_000
+
 
 def name_pairs(names: np.ndarray, cuts: np.ndarray, first: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
     """One round: join neighbours that a hash bit of their names puts left and right.
@@ -129,7 +132,7 @@ def _owners(chunk: Chunk, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray,
 def _anchor_rows(batches):
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for chunk in chunks(batch.column(1), SPACED):
+        for chunk in chunks(batch.column(1), SPACED, most=CHUNK_BYTES):
             words = chunk.hashes()
             name, first, last = anchors(words, chunk.bounds)
             if len(name):
@@ -142,7 +145,7 @@ def _window_rows(batches):
     for batch in batches:
         batch = batch.filter(batch.column(2).is_valid())
         ids, asked = batch.column(0).to_numpy(), batch.column(2)
-        for chunk in chunks(batch.column(1), SPACED):
+        for chunk in chunks(batch.column(1), SPACED, most=CHUNK_BYTES):
             rows = asked.slice(chunk.first, len(chunk))
             flat = rows.flatten()
             text = np.repeat(np.arange(len(chunk)), rows.value_lengths().to_numpy())
@@ -180,7 +183,7 @@ _OUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", p
 def _kept(batches):
     for batch in batches:
         out = []
-        for chunk in chunks(batch.column(1), SPACED):
+        for chunk in chunks(batch.column(1), SPACED, most=CHUNK_BYTES):
             ranges = batch.column(2).slice(chunk.first, len(chunk))
             for k, spans in enumerate(ranges):
                 low, high = chunk.bounds[k], chunk.bounds[k + 1]

@@ -1,8 +1,8 @@
 """Vectorised word finding and hashing for Arrow batches of text.
 
-A batch is handled in chunks of about 1 MB, so that memory follows the chunk (or the one
-longest text), not the batch. In a chunk, texts are joined by a separator byte; words never
-cross it. Hashes depend on the bytes of a word only, so every task names words alike.
+A batch is handled in chunks, by default of about 250 KB, so that memory follows the chunk (or
+the one longest text), not the batch. In a chunk, texts are joined by a separator byte; words
+never cross it. Hashes depend on the bytes of a word only, so every task names words alike.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
+#: Longest table of powers that a worker process keeps.
+KEPT_POWERS = 1 << 21
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -52,16 +55,17 @@ class Chunk:
         return hash_spans(np.frombuffer(self.data, np.uint8), self.starts, self.ends)
 
 
-def chunks(texts: pa.Array, kind: np.ndarray, lower: bool = False) -> Iterator[Chunk]:
+def chunks(texts: pa.Array, kind: np.ndarray, lower: bool = False, most: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Split a binary or string Arrow array (null: no words) into chunks with their words."""
-    values = texts.cast(pa.binary()).to_pylist()
+    values = texts.cast(pa.binary())
+    sizes = pc.fill_null(pc.binary_length(values), 0).to_pylist()
     first = 0
-    while first < len(values):
+    while first < len(sizes):
         last, size = first, 0
-        while last < len(values) and (last == first or size + len(values[last] or b"") <= CHUNK_BYTES):
-            size += len(values[last] or b"")
+        while last < len(sizes) and (last == first or size + sizes[last] <= most):
+            size += sizes[last]
             last += 1
-        part = [v or b"" for v in values[first:last]]
+        part = [v or b"" for v in values[first:last].to_pylist()]
         data = b"\n" + b"\n".join(part) + b"\n"
         if lower:
             data = data.translate(LOWER)
@@ -80,12 +84,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _power(name: str, base: int, n: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < n:
-        size = 1 << (n - 1).bit_length()
-        steps = np.full(size, base & (2**64 - 1), _U)
-        steps[0] = 1
-        _powers[name] = np.cumprod(steps, dtype=_U)
-    return _powers[name][:n]
+    if name in _powers and n <= len(_powers[name]):
+        return _powers[name][:n]
+    steps = np.full(1 << (n - 1).bit_length() if n <= KEPT_POWERS else n, base & (2**64 - 1), _U)
+    steps[0] = 1
+    table = np.cumprod(steps, dtype=_U)
+    if len(table) <= KEPT_POWERS:
+        _powers[name] = table
+    return table[:n]
 
 
 _BYTES = mix(np.arange(1, 257, dtype=_U))
