@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -99,6 +99,32 @@ def lead_with_default(
     return following.select(*df.columns, result.alias(name or f"next_{value}"))
 
 
+def _surviving_versions(
+    history: DataFrame, snapshot: DataFrame, keys: Sequence[str], start: str,
+    order: Sequence[str], max_rows_per_task: int,
+) -> tuple[DataFrame, WindowSpec]:
+    """Pool both inputs and keep one row per (key, start): a snapshot row beats a history row,
+    then the smallest values of ``order`` (nulls first). Also returns the window that lists the
+    survivors of a key by start."""
+    pool = snapshot.select(*history.columns).withColumn(_SRC, F.lit(0)).unionByName(
+        history.withColumn(_SRC, F.lit(1))
+    )
+    pool = chunk_hot_keys(pool, keys, start, max_rows_per_task)
+    w = chunk_window(
+        keys,
+        F.col(start).asc_nulls_first(),
+        F.col(_SRC).asc(),
+        *[F.col(c).asc_nulls_first() for c in order],
+    )
+    # The first row of each (key, start) run wins; the run is contiguous in this order.
+    survivors = (
+        pool.withColumn(_PREV, F.lag(start, 1).over(w))
+        .withColumn(_RN, F.row_number().over(w))
+        .filter((F.col(_RN) == 1) | ~F.col(_PREV).eqNullSafe(F.col(start)))
+    )
+    return survivors, w
+
+
 def scd2_close_versions(
     open_history: DataFrame,
     open_snapshot: DataFrame,
@@ -119,21 +145,8 @@ def scd2_close_versions(
     columns = open_history.columns
     if payload_order is None:
         payload_order = [c for c in columns if c not in {*keys, start, end}]
-    pool = open_snapshot.select(*columns).withColumn(_SRC, F.lit(0)).unionByName(
-        open_history.withColumn(_SRC, F.lit(1))
-    )
-    pool = chunk_hot_keys(pool, keys, start, max_rows_per_task)
-    w = chunk_window(
-        keys,
-        F.col(start).asc_nulls_first(),
-        F.col(_SRC).asc(),
-        *[F.col(c).asc_nulls_first() for c in payload_order],
-    )
-    # The first row of each (key, start) run wins; the run is contiguous in this order.
-    survivors = (
-        pool.withColumn(_PREV, F.lag(start, 1).over(w))
-        .withColumn(_RN, F.row_number().over(w))
-        .filter((F.col(_RN) == 1) | ~F.col(_PREV).eqNullSafe(F.col(start)))
+    survivors, w = _surviving_versions(
+        open_history, open_snapshot, keys, start, payload_order, max_rows_per_task
     )
     sentinel = sentinel_column(open_history, end, open_end)
     chained = survivors.withColumn(
@@ -176,3 +189,32 @@ def scd2_merge(
         max_rows_per_task,
     )
     return chained.unionByName(closed_history)
+
+
+def scd2_rebuild(
+    history: DataFrame,
+    snapshot: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    open_end,
+    gap: dt.timedelta | str,
+    payload_order: Sequence[str] | None = None,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS,
+) -> DataFrame:
+    """Chain all versions of each key anew, closed ones too, so that late rows take their place.
+
+    Rows are chosen as in :func:`scd2_close_versions`, from the whole history and the open
+    snapshot rows. A version ends at its own end or at the next start minus ``gap``, whichever
+    is earlier; a null end takes the latter, and the newest version keeps its own end. Merging
+    the same snapshot into the result again changes nothing.
+    """
+    validate_scd2_inputs(history, snapshot, keys, start, end)
+    if payload_order is None:
+        payload_order = [c for c in history.columns if c not in {*keys, start, end}]
+    arrived, _ = split_null_safe(snapshot, end, sentinel_column(history, end, open_end))
+    versions, w = _surviving_versions(
+        history, arrived, keys, start, [*payload_order, end], max_rows_per_task
+    )
+    cut = F.least(F.col(end), lead_across_chunks(start, w) - gap_column(gap))
+    return versions.withColumn(end, cut).select(*history.columns)

@@ -9,6 +9,8 @@ sending all its rows to one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,11 +156,13 @@ def classify_upserts(
     """Label each incoming row ``UPDATE`` when its key exists in ``target``, else ``INSERT``.
 
     Keys compare exactly; a null key never matches. Target keys are deduplicated first,
-    so the left join never multiplies incoming rows.
+    so the left join never multiplies incoming rows. Rows with a null key stay out of the join,
+    which would send them all to one task.
     """
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
     present = target.select(*keys).distinct().withColumn("__hit", F.lit(True))
-    joined = updates.join(present, list(keys), "left")
-    return joined.select(
+    joined = updates.filter(known).join(present, list(keys), "left").select(
         *updates.columns,
         F.when(F.col("__hit"), F.lit("UPDATE")).otherwise(F.lit("INSERT")).alias(name),
     )
+    return joined.unionByName(updates.filter(~known).withColumn(name, F.lit("INSERT")))

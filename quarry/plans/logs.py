@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parse import truncate_ntz
 from quarry.operators.text import log_reject_reason, parse_log_lines, parse_log_records
-from quarry.sources.files import read_table
+from quarry.sources.files import read_table, text_scan
 
 
 def app_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +74,25 @@ def log_error_rate_by_component(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("error_rate", F.col("errors") / F.col("lines"))
 
 
+def message_patterns(lines: DataFrame) -> DataFrame:
+    """Kinds of log message: messages that differ only in their numbers count as one.
+
+    ``pattern`` is the message with each run of digits replaced by ``#``. Per component, level
+    and pattern: the number of lines and the first and last time. Lines without a message are
+    left out.
+    """
+    records = parse_log_records(lines).filter(F.col("message").isNotNull())
+    pattern = F.regexp_replace("message", "[0-9]+", "#")
+    return records.groupBy("component", "level", pattern.alias("pattern")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
+
+
+def message_patterns_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`message_patterns` of plain log files, one record per line."""
+    return message_patterns(text_scan(spark, path))
+
+
 # Check SQL (DuckDB dialect) used by the test-suite.
 _HEAD = "^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})[ \\t]([A-Z]+)"
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import text_timestamp
-from quarry.operators.history import gap_column, scd2_merge
+from quarry.operators.history import gap_column, scd2_merge, scd2_rebuild
 from quarry.operators.skew import DEFAULT_MAX_ROWS, chunk_hot_keys, chunk_window, lead_across_chunks
+from quarry.session import scratch_path
 from quarry.sources.files import delimited_scan, read_table
 
 OPEN_END = "2099-12-31 00:00:00"
@@ -100,6 +101,18 @@ def merged_member_history(
     )
 
 
+def member_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The member history with late snapshot rows in their place and no overlapping versions.
+
+    Written to a new location, so the history being read stays as it is.
+    """
+    history = with_timestamps(read_table(spark, folder, "member_history"))
+    snapshot = with_timestamps(read_table(spark, folder, "member_snapshot"))
+    path = scratch_path(spark, "member-history-rebuilt")
+    scd2_rebuild(history, snapshot, list(KEYS), START, END, OPEN_END, GAP).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def member_current_view(spark: SparkSession, folder: str) -> DataFrame:
     """Open version of every member after the merge: id, start_dt, name, tier, city."""
     merged = merged_member_history(spark, folder)
@@ -243,6 +256,22 @@ UNION ALL
 SELECT * FROM h WHERE end_dt IS DISTINCT FROM TIMESTAMP '2099-12-31 00:00:00'
 """
 
+MEMBER_HISTORY_REBUILD_SQL = """
+WITH pool AS (
+  SELECT id, TRY_CAST(start_dt AS TIMESTAMP) AS start_dt, TRY_CAST(end_dt AS TIMESTAMP) AS end_dt,
+         name, tier, city, 1 AS src FROM member_history
+  UNION ALL
+  SELECT id, TRY_CAST(start_dt AS TIMESTAMP), TIMESTAMP '2099-12-31 00:00:00', name, tier, city, 0
+  FROM member_snapshot WHERE TRY_CAST(end_dt AS TIMESTAMP) = TIMESTAMP '2099-12-31 00:00:00'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, start_dt
+      ORDER BY src, name NULLS FIRST, tier NULLS FIRST, city NULLS FIRST, end_dt NULLS FIRST) AS rn FROM pool)
+SELECT id, start_dt,
+       least(end_dt, lead(start_dt) OVER (PARTITION BY id ORDER BY start_dt NULLS FIRST) - INTERVAL 1 HOUR) AS end_dt,
+       name, tier, city
+FROM ranked WHERE rn = 1
+"""
+
 MEMBER_CURRENT_VIEW_SQL = f"""
 WITH merged AS ({MERGED_HISTORY_SQL})
 SELECT id, start_dt, name, tier, city FROM merged

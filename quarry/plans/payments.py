@@ -14,9 +14,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quarry.functions.parse import decimal_amount, is_blank, name_key, us_date
 from quarry.operators import relational as rel
-from quarry.operators.layout import size_based_salt, uniform_from_hash
+from quarry.operators.layout import salted_repartition, size_based_salt, uniform_from_hash
 from quarry.operators.nested import composite_id
-from quarry.sources.files import csv_scan, csv_sink, parquet_sink, read_table, spread
+from quarry.sources.files import csv_scan, csv_sink, parquet_sink, partitioned_sink, read_table, spread
 
 PHYSICIAN = "Physician_Profile_ID"
 DATE = "Date_of_Payment"
@@ -87,6 +87,12 @@ def export_typed_payments(
     return reader.csv(out_path)
 
 
+def reported_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the typed payments as the view that the ranked reports query, and return it."""
+    payments_typed(spark, folder).createOrReplaceTempView(TYPED_VIEW)
+    return spark.table(TYPED_VIEW)
+
+
 def top_natures_by_count_sql(spark: SparkSession, view: str = TYPED_VIEW, k: int = 5) -> DataFrame:
     """The ``k`` natures with the most lines, as SQL over the registered typed view."""
     return spark.sql(
@@ -114,24 +120,25 @@ def payments_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def payments_over_1000_by_nature(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with an amount strictly above 1000 per nature, largest count first."""
-    typed = payments_typed(spark, folder)
+    typed = reported_payments(spark, folder)
     return rel.count_over_threshold(typed, "Nature_of_payment", "amount", 1000)
 
 
 def payments_top_nature_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """The five natures with the most lines (null nature included)."""
-    return rel.top_by_count(payments_typed(spark, folder), "Nature_of_payment", 5)
+    reported_payments(spark, folder)
+    return top_natures_by_count_sql(spark)
 
 
 def payments_top_nature_by_total(spark: SparkSession, folder: str) -> DataFrame:
     """The five natures with the largest total amount (null nature included)."""
-    return rel.top_by_total(payments_typed(spark, folder), "Nature_of_payment", "amount", 5)
+    return rel.top_by_total(reported_payments(spark, folder), "Nature_of_payment", "amount", 5)
 
 
 def payments_top_specialty_by_total(spark: SparkSession, folder: str) -> DataFrame:
     """The five specialties with the largest total amount, lines without one removed."""
     return rel.top_by_total(
-        payments_typed(spark, folder), "Physician_Specialty", "amount", 5, known_only=True
+        reported_payments(spark, folder), "Physician_Specialty", "amount", 5, known_only=True
     )
 
 
@@ -290,6 +297,36 @@ def payments_country_salt_buckets(
     return salted.select("record_id", COUNTRY, "country_rows", "bucket")
 
 
+#: Quotes inside a field are doubled, so text with quotes, commas, backslashes or line breaks stays one field.
+EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def export_by_country(raw: DataFrame, path: str, most_files: int = 8) -> DataFrame:
+    """Write payment lines as headerless CSV in one folder per country, replacing ``path``, and
+    return the rows and files that each folder then holds.
+
+    A country's lines are spread over at most ``most_files`` files. Lines with a null or empty
+    country share a folder, reported as null. Country names are exact text in the report.
+    """
+    spark = raw.sparkSession
+    lines = raw.withColumn(COUNTRY, F.when(F.col(COUNTRY) != "", F.col(COUNTRY)))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitioned_sink(salted_repartition(lines, parts, [COUNTRY], most_files), path, [COUNTRY], header=False, **EXACT_CSV)
+    # A declared type keeps Spark from reading folder names as numbers or dates.
+    back = spark.read.schema(lines.schema).options(multiLine=True, **EXACT_CSV).csv(path)
+    files = back.groupBy(COUNTRY, F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+    return files.groupBy(F.col(COUNTRY).alias("country")).agg(
+        F.sum("rows").alias("rows"), F.count("*").cast("int").alias("files")
+    )
+
+
+def payments_country_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export all payment lines by recipient country and report rows and files per country."""
+    from quarry.session import scratch_path
+
+    return export_by_country(raw_payments(spark, folder), scratch_path(spark, "payments-by-country"))
+
+
 def payment_reasons(raw: DataFrame) -> F.Column:
     """First failing check of a raw line, or null for a usable line."""
     d = us_date(DATE)

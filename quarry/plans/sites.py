@@ -14,12 +14,17 @@ own fields.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.json import is_json_object
 from quarry.operators.nested import is_int32_key
-from quarry.sources.files import read_table, spread
+from quarry.sources.files import json_variant_scan, read_table, spread
 
 # Child record with position as a struct (the declared schema of the sensor documents).
 SENSOR_SCHEMA = (
@@ -137,6 +142,41 @@ def site_docs_multiline_read(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(docs(spark, folder), scratch_path(spark, "site-docs-quarantine"))
 
 
+def _field_types(value: dict, path: str | None = None) -> Iterator[tuple[str, str]]:
+    """Path and type of every field below a parsed JSON object. Keys of ``source`` are data and
+    become ``*``; arrays are not entered."""
+    for key, child in value.items():
+        here = key if path is None else f"{path}.*" if path == "source" else f"{path}.{key}"
+        yield here, _JSON_TYPES[type(child)]
+        if isinstance(child, dict):
+            yield from _field_types(child, here)
+
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null",
+               int: "number", float: "number"}
+
+
+def _inventory_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = Counter(field for text in batch.column(0).to_pylist() for field in set(_field_types(json.loads(text))))
+        rows = [{"path": path, "type": kind, "docs": n} for (path, kind), n in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema({"path": pa.string(), "type": pa.string(), "docs": pa.int64()}))
+
+
+def field_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """Fields of the documents in multi-line JSON files: path, type and number of documents.
+
+    No schema is declared or inferred, so a field that comes with two types has two rows. A file
+    holds one document or an array of them; anything but an object is left out. To accept
+    documents that repeat a key, set ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    files = json_variant_scan(spark, path)
+    items = F.coalesce(F.try_variant_get("value", "$", "array<variant>"), F.array("value"))
+    found = files.select(F.explode(items).alias("doc")).filter(F.schema_of_variant("doc").startswith("OBJECT"))
+    counts = found.select(F.to_json("doc").alias("doc")).mapInArrow(_inventory_rows, "path string, type string, docs long")
+    return counts.groupBy("path", "type").agg(F.sum("docs").alias("docs"))
+
+
 def site_dc_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per data centre: parseable documents, sensor readings, mean temp and peak CO2.
 

@@ -115,6 +115,11 @@ def json_multiline_scan(
     return reader.json(path)
 
 
+def json_variant_scan(spark: SparkSession, path: str) -> DataFrame:
+    """JSON files that span lines as one ``value`` of type variant per file, without a schema."""
+    return spark.read.options(multiLine=True, singleVariantColumn="value").json(path).select("value")
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     """Parquet folder or file, nested columns included."""
     return spark.read.parquet(path)
@@ -138,9 +143,9 @@ def csv_sink(
     writer.csv(path, mode=mode, header=header)
 
 
-def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], fmt: str = "csv") -> None:
+def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], fmt: str = "csv", **options) -> None:
     """Overwrite a ``col=value/`` folder tree, one sub-folder per value of ``by``."""
-    df.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
+    df.write.mode("overwrite").partitionBy(*by).format(fmt).options(**options).save(path)
 
 
 def json_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -16,6 +16,7 @@ CASES = [
     (m.member_history_chain_check, m.MEMBER_HISTORY_CHAIN_CHECK_SQL),
     (m.member_snapshot_audit, m.MEMBER_SNAPSHOT_AUDIT_SQL),
     (m.merged_member_history, m.MERGED_HISTORY_SQL),
+    (m.member_history_rebuild, m.MEMBER_HISTORY_REBUILD_SQL),
 ]
 
 
