@@ -17,9 +17,9 @@ from quarry.operators.closure import connected_components, follow_chains
 from quarry.plans import devices, linkage, payments
 from quarry.plans.physicians import COLUMNS, reduce_updates, upsert_native_job
 from quarry.sources import jdbc
-from quarry.streaming.core import VersionedTable, file_stream, run_available
+from quarry.streaming.core import file_stream, run_available
 from quarry.streaming.feeds import device_hourly_stream, device_parse_stream
-from quarry.streaming.tables import start_upsert_store, upsert_batches, upsert_store
+from quarry.streaming.tables import upsert_batches
 
 
 def _chains_brute(links: dict[int, int]):
@@ -118,29 +118,21 @@ def test_staged_merge_on_embedded_derby(spark, tmp_path):
         assert got == WANT
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
-def test_keyed_upsert_replay_batching_and_compaction(spark, tmp_path, compact_every):
+def test_streamed_upserts_do_not_depend_on_batches_or_replays(spark, tmp_path):
     target, updates = _targets(spark)
-    store = upsert_store(spark, str(tmp_path / "store"), compact_every=compact_every)
-    start_upsert_store(store, target)
-    apply = upsert_batches(store)
+    url = f"jdbc:derby:{tmp_path / 'winners'};create=true"
+    props, key_type = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, "physician_id VARCHAR(64)"
+    jdbc.jdbc_append(target, url, "t", props, key_type)
+    apply = upsert_batches(url, "t", jdbc.jvm_sql_executor(spark, url, props), props, key_type)
     apply(updates.filter("physician_id = 'c'"), 0)
-    apply(updates.filter("physician_id = 'c'"), 0)  # replay of a committed batch
+    apply(updates.filter("physician_id = 'c'"), 0)  # a replayed batch changes nothing
     apply(updates, 1)
     apply(spark.createDataFrame([("c", "1", "z", "z")], ", ".join(f"{c} string" for c in COLUMNS)), 2)
-    got = sorted(map(tuple, store.read().collect()), key=str)
+    got = sorted(map(tuple, jdbc.jdbc_scan(spark, url, "t", props).select(*COLUMNS).collect()), key=str)
     # greatest record wins: the null record of b does not replace record 2, nor 1 replace 3
     assert got == [("a", "1", "p", "n"), ("b", "2", "p", "n"), ("c", "3", "q", "m")]
 
 
-def test_versioned_table_commits(spark, tmp_path):
-    store = VersionedTable(spark, str(tmp_path / "v"))
-    assert store.latest() is None
-    store.commit(spark.range(3), 0)
-    store.commit(spark.range(5), 1)
-    assert store.latest() == 1 and store.latest(below=1) == 0 and store.read().count() == 5
-
-
 def _land(spark, rows, folder):
     spark.createDataFrame(rows, devices.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
     time.sleep(1.05)
@@ -238,30 +230,20 @@ def test_dynamic_children_keep_key_and_value(spark, odd):
         assert row.id == expected_id
 
 
-def test_streaming_history_store_matches_one_merge(spark, odd, tmp_path):
+def test_landed_snapshots_merge_like_one_delivery(spark, odd, tmp_path):
     from quarry.plans import members
-    from quarry.streaming.tables import HistoryStore
+    from quarry.streaming.tables import land_snapshots, merge_landed
     from tests.oracle import assert_same, duck
 
     history = members.with_timestamps(spark.read.parquet(f"{odd}/member_history.parquet"))
     snapshot = spark.read.parquet(f"{odd}/member_snapshot.parquet")
-    one = HistoryStore(spark, str(tmp_path / "one"))
-    one.start(history)
-    one.batches()(snapshot, 0)
-    assert_same(one.history(), duck(odd), members.MERGED_HISTORY_SQL)
-
-    two = HistoryStore(spark, str(tmp_path / "two"))
-    two.start(history)
-    apply = two.batches()
-    halves = snapshot.randomSplit([0.5, 0.5], seed=3)
-    apply(halves[0], 0)
-    apply(halves[0], 0)  # a replayed batch changes nothing
-    apply(halves[1], 1)
-    merged = two.history()
-    sentinel = F.lit(members.OPEN_END).cast("timestamp")
-    assert merged.filter(F.col("end_dt") == sentinel).groupBy("id").count().filter("count > 1").count() == 0
-    closed = history.filter(~F.col("end_dt").eqNullSafe(sentinel))
-    assert closed.exceptAll(merged).count() == 0
+    schema = ", ".join(f"{c} string" for c in snapshot.columns)
+    src, landed, ck = (str(tmp_path / x) for x in ("src", "landed", "ck"))
+    for run, half in enumerate(snapshot.randomSplit([0.5, 0.5], seed=3)):
+        half.coalesce(1).write.mode("append").parquet(src)
+        run_available(land_snapshots(file_stream(spark, src, schema)), ck, landed)
+        merged = merge_landed(history, spark.read.parquet(landed), str(tmp_path / f"history-{run}"))
+    assert_same(merged, duck(odd), members.MERGED_HISTORY_SQL)
 
 
 def test_approximate_reach_within_stated_error(spark, medium):
