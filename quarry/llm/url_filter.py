@@ -7,7 +7,8 @@ A Bloom filter alone would also accept some keys that aren't listed. But all key
 be asked for are known: those of the URLs at hand. So a second filter holds the strangers that the
 first one accepts, a third the listed keys that the second accepts, and so on until no key is
 left. The first filter that rejects a key then tells exactly whether it is listed, and URLs need
-no join with the rules. Filters hold 16 bits for each of their keys.
+no join with the rules. Filters hold 16 bits for each of their keys. Each has hash functions of its
+own: with shared ones, keys that accept each other would do so in all later filters, without end.
 """
 
 from __future__ import annotations
@@ -46,9 +47,13 @@ def url_keys(host: Column, path: Column, labels: int, folders: int) -> Column:
 
 
 class BloomFilter:
-    """A filter over the ``key`` column of a DataFrame, as an array of 64-bit words."""
+    """A filter over the ``key`` column of a DataFrame, as an array of 64-bit words.
 
-    def __init__(self, keys: DataFrame, size: int):
+    Filters of different ``level`` have different hash functions.
+    """
+
+    def __init__(self, keys: DataFrame, size: int, level: int):
+        self.level = level
         self.words = 1 << max(0, (size * BITS_PER_KEY - 1) // 64).bit_length()
         bits = keys.select(F.explode(F.array(*(self._bit(F.col("key"), i) for i in range(HASHES)))).alias("bit"))
         words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(
@@ -58,7 +63,7 @@ class BloomFilter:
         self.bits = cut_lineage(every.agg(F.transform(ordered, lambda x: x["bits"]).alias("bits")))
 
     def _bit(self, key: Column, i: int) -> Column:
-        return F.xxhash64(key, F.lit(i)).bitwiseAND(F.lit(self.words * 64 - 1))
+        return F.xxhash64(F.lit(self.level * HASHES + i), key).bitwiseAND(F.lit(self.words * 64 - 1))
 
     def accepts(self, key: Column, bits: Column) -> Column:
         """``bits`` is this filter's array, as a scalar subquery or a column that holds it."""
@@ -78,7 +83,7 @@ class FilterCascade:
         inside = cut_lineage(listed.select("key").filter("key is not null").distinct())
         outside, size = universe.select("key"), inside.count()
         while size:
-            level = BloomFilter(inside, size)
+            level = BloomFilter(inside, size, len(self.levels))
             self.levels.append(level)
             wrong = outside.filter(level.accepts(F.col("key"), level.bits.scalar()))
             if len(self.levels) == 1:

@@ -225,6 +225,22 @@ def test_filter_cascade_is_exact_for_many_keys(spark):
     assert len(cascade.levels) > 1 and wrong.count() == 0
 
 
+def test_filter_cascade_ends_for_few_rules_and_many_keys(spark, monkeypatch):
+    levels = []
+
+    class Counted(url_filter.BloomFilter):
+        def __init__(self, *args):
+            levels.append(args)
+            assert len(levels) < 12
+            super().__init__(*args)
+
+    monkeypatch.setattr(url_filter, "BloomFilter", Counted)
+    keys = spark.range(100_000).select(F.concat(F.lit("k"), "id").alias("key"), (F.col("id") < 2).alias("listed"))
+    cascade = url_filter.FilterCascade(keys.filter("listed"), keys)
+    wrong = keys.withColumns(cascade.columns("f")).filter(cascade.holds(F.col("key"), "f") != F.col("listed"))
+    assert wrong.count() == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS + ", source string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
