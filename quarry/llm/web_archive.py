@@ -67,9 +67,11 @@ def true_records(candidates: pd.DataFrame) -> pd.DataFrame:
     """Which candidates of one file are records, and which record holds each of the others.
 
     ``size`` is a candidate's length up to the next one, ``span`` the length that its header gives
-    (-1 without a header).
+    (-1 without a header). The empty piece before the first ``WARC/1.1`` line is left out.
     """
     candidates = candidates.sort_values(["block", "row"], ignore_index=True)
+    if candidates["block"][0] == 0 and candidates["size"][0] == len(MAGIC):
+        candidates = candidates[1:].reset_index(drop=True)
     size = candidates["size"].to_numpy()
     start = np.cumsum(size) - size
     end, last = start + candidates["span"].to_numpy(), len(start)
@@ -110,7 +112,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"), "value").filter("block > 0 or value <> ''")
+        F.monotonically_increasing_id().alias("row"), "value")
     head = F.octet_length(F.substring_index("value", BLANK, 1))
     length = F.expr("try_cast(declared as bigint)")
     sizes = pieces.select(
@@ -120,12 +122,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     found = sizes.groupBy("file").applyInPandas(
         true_records, "file string, block long, row long, record long, parts long, whole boolean")
     odd = cut_lineage(found.filter("parts > 1 or not whole"))
-    records = pieces.select("value")
+    # An empty piece is the start of a file or lies between two adjacent magic lines; the latter are all odd.
+    pieces_with_text = pieces.filter("value <> ''")
+    records = pieces_with_text.select("value")
     if not odd.isEmpty():
         place = ["file", "block", "row"]
         parts = pieces.join(odd.filter("whole"), place).groupBy("file", "record").agg(
             F.sort_array(F.collect_list(F.struct("block", "row", "value"))).alias("parts"))
-        records = pieces.join(odd, place, "left_anti").select("value").unionByName(
+        records = pieces_with_text.join(odd, place, "left_anti").select("value").unionByName(
             parts.select(F.array_join(F.transform("parts", lambda x: x["value"]), MAGIC).alias("value")))
     body = _after(_after(F.col("value")))
     records = records.select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, contamination, licenses, near_duplicates, personal_data, quality
 from quarry.llm import repeated_text, toxicity, url_filter, web_archive
+from quarry.session import scratch_path
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -195,6 +196,25 @@ def test_archive_reads_back_despite_magic_in_payloads(spark):
         assert got[page] == (len(data), digest, kind, revisits.get(page))
 
 
+@pytest.mark.parametrize("split", ["128m", "300b"])
+def test_archive_keeps_pages_after_adjacent_magic_lines(spark, split):
+    magic = "WARC/1.1\r\n"
+    texts = ["first", magic * 2, "x" + magic * 3 + "y", "later", magic * 2 + "z" * 700, "last"]
+    pages = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string").withColumn("url", F.lit("u"))
+    path = scratch_path(spark, "adjacent-magic")
+    web_archive.write_warc(pages.coalesce(1), path)
+    sizes = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": "1b"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        got = web_archive.read_warc(spark, path).select("page_id", "payload").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(map(tuple, got)) == list(enumerate(texts))
+
+
 def test_quality_counts_equal_brute_force(spark, texts):
     docs = spark.createDataFrame(texts, DOCS).withColumn("source", F.when(F.col("doc_id") > 9, "web"))
     got = {r.doc_id: r for r in quality.quality_report(docs).collect()}
