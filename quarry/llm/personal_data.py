@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,17 +98,23 @@ def mentions(text: str) -> list[tuple[int, int, int, str]]:
 SHAPES = 9
 
 
-def _links(found: list[list[tuple[int, int, int, str]]]) -> np.ndarray:
-    """(first, second, kind) for neighbouring mentions (0) and repeated ones (1) of each text."""
+def _links(found: list[list[tuple[int, int, int, str]]], known: np.ndarray | None = None) -> np.ndarray:
+    """(first, second, kind) for neighbouring mentions (0) and repeated ones (1) of each text.
+
+    With ``known`` labels, the first mention of a key that a pattern accepts is linked to all others
+    of this key, so what it tells reaches them in one step, however many there are.
+    """
     links, base = [], 0
     for text in found:
-        seen: dict[str, int] = {}
-        for i, (*_, key) in enumerate(text):
-            if i:
-                links.append((base + i - 1, base + i, 0))
-            if key in seen:
-                links.append((seen[key], base + i, 1))
-            seen[key] = base + i
+        same: dict[str, list[int]] = {}
+        for i, (*_, key) in enumerate(text, base):
+            same.setdefault(key, []).append(i)
+        links += [(i - 1, i, 0) for i in range(base + 1, base + len(text))]
+        for places in same.values():
+            links += [(a, b, 1) for a, b in pairwise(places)]
+            full = None if known is None else next((i for i, m in enumerate(places) if known[m]), None)
+            if full is not None:
+                links += [(places[full], m, 1) for i, m in enumerate(places) if abs(i - full) > 1]
         base += len(text)
     return np.array(links, np.int64).reshape(-1, 3)
 
@@ -175,6 +182,7 @@ class SkipChainField:
             top = sent.max(axis=1, keepdims=True)
             message = np.log(np.exp(sent - top).sum(axis=1)) + top[:, 0]
             message -= message.max(axis=1, keepdims=True)
+            message[fixed[second] > 0] = 0
         belief = alone.copy()
         np.add.at(belief, second, message)
         belief = np.exp(belief - belief.max(axis=1, keepdims=True))
@@ -210,7 +218,7 @@ def _labelled(texts: list[str], field: SkipChainField) -> list[list[tuple[int, i
     shapes = np.array([m[2] for ms in found for m in ms], np.int64)
     if len(shapes):
         fixed = np.array([x for t, ms in zip(texts, found, strict=True) for x in (_known(t, ms) if ms else [])], np.int64)
-        chance = field.label(shapes, _links(found), fixed)
+        chance = field.label(shapes, _links(found, fixed), fixed)
         best, at = chance.argmax(axis=1), 0
         for own, ms in zip(spans, found, strict=True):
             new, end = [], 0

@@ -164,6 +164,15 @@ def test_a_repeated_number_is_labelled_like_its_full_form(spark):
     assert found.n_phone == 1 and found.spans == "phone:5:22,phone:32:46"
 
 
+def test_all_repeats_of_a_full_number_are_labelled(spark):
+    # The number is made up for this test.
+    text = "Call +1 (564) 555-4526 now. " + "Or 1 564 555 4526 again. " * 60
+    field = personal_data.SkipChainField([])
+    field.weights[-1, 0] = 1.5
+    docs = spark.createDataFrame([(1, text)], DOCS)
+    assert len(personal_data.find_personal_data(docs, field=field).first().personal) == 61
+
+
 def test_toxicity_on_held_out_rows(spark):
     draw = random.Random(1)
     rows = []
