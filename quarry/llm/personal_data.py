@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Documents from which the random field learns.
+#: Different texts from which the random field learns.
 SAMPLE = 20_000
 #: Probability from which a mention counts as personal data; rounds of messages.
 SURE, ROUNDS = 0.6, 8
@@ -190,12 +190,15 @@ class SkipChainField:
 
 
 def learn_field(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> SkipChainField:
-    """Fit the field on at most ``sample`` documents with a digit or an ``@``, chosen by a hash."""
-    some = docs.filter(F.col(text).rlike("[0-9@]")).select(F.xxhash64(text).alias("order"))
+    """Fit the field on at most ``sample`` different texts with a digit or an ``@``, chosen by a hash.
+
+    Copies of a text count once.
+    """
+    some = docs.filter(F.col(text).rlike("[0-9@]")).select(F.xxhash64(text).alias("order")).distinct()
     last = some.orderBy("order").limit(sample).agg(F.max("order")).first()[0]
     if last is None:
         return SkipChainField([])
-    chosen = docs.filter(F.col(text).rlike("[0-9@]") & (F.xxhash64(text) <= last)).select(text)
+    chosen = docs.filter(F.col(text).rlike("[0-9@]") & (F.xxhash64(text) <= last)).select(text).distinct()
     counts = chosen.mapInArrow(_evidence, "link int, shape int, a int, b int").groupBy("link", "shape", "a", "b").count()
     return SkipChainField([tuple(r) for r in counts.collect()])
 

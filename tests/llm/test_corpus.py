@@ -173,6 +173,16 @@ def test_all_repeats_of_a_full_number_are_labelled(spark):
     assert len(personal_data.find_personal_data(docs, field=field).first().personal) == 61
 
 
+def test_copies_of_a_text_do_not_fill_the_sample(spark):
+    # Numbers and addresses are made up for this test.
+    rows = [(i, f"Call +1 564 555 {4000 + i} or 564 555 {4000 + i}, mail a{i}@b.org" if i % 2 else f"Order {10**11 + i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    lowest = docs.orderBy(F.xxhash64("text")).limit(1)
+    copies = docs.unionByName(lowest.crossJoin(spark.range(50).select("id")).drop("id"))
+    once, often = (personal_data.learn_field(d, sample=20) for d in (docs, copies))
+    assert once.weights == pytest.approx(often.weights) and once.potentials == pytest.approx(often.potentials)
+
+
 def test_toxicity_on_held_out_rows(spark):
     draw = random.Random(1)
     rows = []
