@@ -10,6 +10,9 @@
 * ``web_archive``     - WARC writing and verified reading
 * ``quality``         - text rules with per-source verdicts
 * ``url_filter``      - URL rules and exact list membership
+* ``vector_codes``    - short codes for embeddings
+* ``shards``          - shards of equal size in bytes
+* ``periodic_runs``   - stretches of text that repeat a few words over and over
 
 Operators take DataFrames. ``jobs`` applies them to a folder of tables.
 """

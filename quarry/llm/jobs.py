@@ -11,8 +11,10 @@ from quarry.llm.near_duplicates import near_duplicate_report
 from quarry.llm.personal_data import personal_data_report
 from quarry.llm.quality import quality_report
 from quarry.llm.repeated_text import repeated_text_report
+from quarry.llm.shards import shard_report
 from quarry.llm.toxicity import score_toxicity
 from quarry.llm.url_filter import url_report
+from quarry.llm.vector_codes import vector_code_report
 from quarry.llm.web_archive import archive_report
 
 
@@ -68,3 +70,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The URL rule and verdict for each page."""
     return url_report(_table(spark, folder, "pages"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for each embedding, and how much it loses."""
+    return vector_code_report(_table(spark, folder, "embeddings"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of equal size, and the place in it, where each document is stored."""
+    return shard_report(_table(spark, folder, "documents"))
