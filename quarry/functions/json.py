@@ -16,17 +16,22 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_value(c: Column | str) -> Column:
-    """True when the text is exactly one complete JSON value, with any white space around it.
+    """True when the text is exactly one complete JSON value other than ``null``, with any white
+    space around it. Single quotes and numbers such as ``NaN`` aren't JSON.
 
-    Put between brackets, such a text is an array of one element; junk or a second value
-    after the first one breaks the array or makes it longer.
+    The text is read as the only element of an array and as the value of an object's field. Text
+    that goes on after its first value can close one of the two early, but never both.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1, F.lit(False))
+    c = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    field = F.from_json(F.concat(F.lit('{"value":'), c, F.lit("}")), "value string", strict)["value"]
+    return F.coalesce(alone & field.isNotNull(), F.lit(False))
 
 
 def is_json_object(c: Column | str) -> Column:
     """True when the text is exactly one complete JSON object."""
-    return is_json_value(c) & F.json_object_keys(_col(c)).isNotNull()
+    return F.coalesce(_col(c).rlike(r"^[ \t\r\n]*\{"), F.lit(False)) & is_json_value(c)
 
 
 def json_text(value: Column) -> Column:
@@ -34,17 +39,16 @@ def json_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def parse_object(c: Column | str, schema: str) -> Column:
-    """``from_json`` under a declared struct schema, or a null struct when the text is not
-    one complete JSON object."""
-    c = _col(c)
-    return F.when(is_json_object(c), F.from_json(c, schema))
-
+def object_entries(texts: Column, values: Column) -> Column:
+    """The entries of a JSON object as an array of ``key`` and ``value``, each value as JSON text.
 
-def object_entries(c: Column | str) -> Column:
-    """A JSON object as ``map<string, string>``: each value kept as its JSON text.
-
-    Reading values as text never fails on mixed child types, so children can be parsed one
-    by one afterwards under their own schema.
+    Takes the same object read as ``map<string,string>`` and as ``map<string,variant>``. The first
+    keeps numbers and nested values as they are; the second tells texts, which need their quotes,
+    and nulls from them. Where it is null, because nested keys repeat, the first alone counts.
     """
-    return F.from_json(_col(c), "map<string,string>")
+    def text(entry: Column, value: Column) -> Column:
+        quoted = F.when(F.schema_of_variant(value) == "STRING", F.to_json(value))
+        return F.struct(entry["key"].alias("key"), F.coalesce(quoted, entry["value"], F.lit("null")).alias("value"))
+
+    kinds = F.coalesce(F.map_values(values), F.array().cast("array<variant>"))
+    return F.zip_with(F.map_entries(texts), kinds, text)

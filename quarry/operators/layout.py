@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 from quarry.operators.relational import join_group_size
 
 
-def rebalance(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows evenly (round-robin) over exactly ``n`` partitions, e.g. ``n`` output files
-    or ``n`` database connections."""
-    return df.repartition(n)
-
-
 def salted_repartition(df: DataFrame, n: int, keys: Sequence[str], salts: int = 8, seed: int = 0) -> DataFrame:
     """Hash-partition on the keys plus a salt in ``[0, salts)``, into ``n`` partitions.
 

@@ -6,7 +6,6 @@ are data are read as maps, so the schema does not grow with the number of distin
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +14,6 @@ from pyspark.sql import functions as F
 from quarry.functions.json import is_json_value, object_entries
 
 
-def json_strings_to_table(df: DataFrame, col: str, schema: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Parse a JSON text column under a declared struct schema and lift its fields to
-    columns; a field missing from the text is null."""
-    return df.select(*keep, F.from_json(F.col(col), schema).alias("__r")).select(*keep, "__r.*")
-
-
 def json_array_to_rows(df: DataFrame, col: str, element_schema: str, keep: Sequence[str] = ()) -> DataFrame:
     """A text holding a top-level JSON array gives one row per element: ``pos`` (0-based)
     and the element's fields."""
@@ -31,8 +24,8 @@ def json_array_to_rows(df: DataFrame, col: str, element_schema: str, keep: Seque
 def json_extract_paths(df: DataFrame, col: str, paths: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Values by JSON path as text, with no schema: ``{"name": "$.a.b"}``. Text that isn't
     exactly one JSON value gives nulls."""
-    valid = F.when(is_json_value(col), F.col(col))
-    return df.select(*keep, *[F.get_json_object(valid, p).alias(n) for n, p in paths.items()])
+    checked = df.select(*keep, F.when(is_json_value(col), F.col(col)).alias("__json"))
+    return checked.select(*keep, *[F.get_json_object("__json", p).alias(n) for n, p in paths.items()])
 
 
 def rows_to_json(df: DataFrame, name: str = "value") -> DataFrame:
@@ -41,35 +34,14 @@ def rows_to_json(df: DataFrame, name: str = "value") -> DataFrame:
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(name))
 
 
-def flatten_struct(df: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Lift nested fields (``a.b.c``) to top-level columns named after their leaf."""
-    return df.select(*[F.col(p).alias(p.split(".")[-1]) for p in paths])
-
-
-def explode_array(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per element of an array of structs, struct fields as columns; null and empty
-    arrays give no row."""
-    return df.select(*keep, F.inline(F.col(col)))
-
-
-def explode_map(df: DataFrame, col: str, key_name: str = "key", value_name: str = "value",
-                keep: Sequence[str] = ()) -> DataFrame:
-    """One row per map entry, keeping the given parent columns."""
-    return df.select(*keep, F.explode(F.col(col)).alias(key_name, value_name))
-
-
-def map_to_columns(df: DataFrame, col: str, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Fixed map keys as columns; a missing key is null."""
-    return df.select(*keep, *[F.col(col)[k].alias(k) for k in keys])
-
-
 def explode_dynamic_keys(
     df: DataFrame, col: str, child_schema: str, key_name: str = "key", keep: Sequence[str] = ()
 ) -> DataFrame:
     """An object whose keys change between documents, one row per child: the key, the child
     as JSON text (``child``) and its fields parsed under ``child_schema`` (struct ``c``).
     Children with different field sets all parse; missing fields are null."""
-    entries = df.select(*keep, F.explode(object_entries(F.col(col))).alias(key_name, "child"))
+    entries = object_entries(F.from_json(col, "map<string,string>"), F.from_json(col, "map<string,variant>"))
+    entries = df.select(*keep, F.inline(entries).alias(key_name, "child"))
     return entries.select(*keep, key_name, "child", F.from_json("child", child_schema).alias("c"))
 
 
@@ -91,12 +63,6 @@ def composite_id(cols: Sequence[str], sep: str = "_") -> Column:
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols])
 
 
-def shift_timestamp(c: str, interval: dt.timedelta | str) -> Column:
-    """Text or timestamp ``c`` read as a timestamp, minus an interval."""
-    gap = F.lit(interval) if isinstance(interval, dt.timedelta) else F.expr(f"INTERVAL {interval}")
-    return F.col(c).try_cast("timestamp") - gap
-
-
 def nest_records(df: DataFrame, parent: Sequence[str], child: Sequence[str], name: str = "items") -> DataFrame:
     """Parent columns plus the sorted list of child structs per parent.
 

@@ -79,13 +79,6 @@ def group_sum(df: DataFrame, keys: Sequence[str | Column], value: str, name: str
     return df.groupBy(*keys).agg(F.sum(value).alias(name))
 
 
-def top_by_count(df: DataFrame, key: str, k: int, name: str | None = None) -> DataFrame:
-    """The ``k`` most frequent values of ``key`` (null included); ties by key, nulls first."""
-    counted = group_count(df, [key])
-    out = counted.orderBy(F.desc("count"), F.col(key).asc_nulls_first()).limit(k)
-    return out.withColumnRenamed(key, name) if name else out
-
-
 def top_by_total(
     df: DataFrame, key: str, value: str, k: int, name: str | None = None, known_only: bool = False
 ) -> DataFrame:

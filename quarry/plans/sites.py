@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.json import is_json_object
+from quarry.functions.json import is_json_object, object_entries
 from quarry.operators.nested import is_int32_key
 from quarry.sources.files import json_variant_scan, read_table, spread
 
@@ -105,8 +105,16 @@ def site_sensor_geo_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_source_dynamic_children(spark: SparkSession, folder: str) -> DataFrame:
     """One row per source entry with its key, its JSON text and id and temp read from it."""
-    e = sensor_entries(docs(spark, folder), "id bigint, temp bigint")
-    return e.select("doc_id", "sensor_key", "child", "c.id", "c.temp")
+    return dynamic_children(docs(spark, folder))
+
+
+def dynamic_children(raw: DataFrame) -> DataFrame:
+    """The entries of each document's source object, whatever their names and types."""
+    texts, values = (F.from_json("body", f"source map<string,{kind}>")["source"] for kind in ("string", "variant"))
+    entries = raw.filter(is_json_object("body")).select(
+        "doc_id", F.inline(object_entries(texts, values)).alias("sensor_key", "child"))
+    child = F.from_json("child", "id bigint, temp bigint")
+    return entries.withColumn("c", child).select("doc_id", "sensor_key", "child", "c.id", "c.temp")
 
 
 def site_source_numeric_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,29 +102,11 @@ def json_lines_scan(
     return reader.json(path)
 
 
-def json_multiline_scan(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
-) -> DataFrame:
-    """JSON documents that span lines, one record per file.
-
-    A multi-line file cannot be split, so this reader scales with the number of files.
-    """
-    reader = spark.read.option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def json_variant_scan(spark: SparkSession, path: str) -> DataFrame:
     """JSON files that span lines as one ``value`` of type variant per file, without a schema."""
     return spark.read.options(multiLine=True, singleVariantColumn="value").json(path).select("value")
 
 
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet folder or file, nested columns included."""
-    return spark.read.parquet(path)
-
-
 def csv_sink(
     df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
     null_value: str | None = None,

@@ -8,14 +8,16 @@ from quarry.operators.nested import json_extract_paths
 from quarry.plans.devices import parse_devices
 from quarry.plans.members import history_gaps
 from quarry.plans.payments import nest_payments
-from quarry.plans.sites import site_dc_sensor_stats, site_source_numeric_keys
+from quarry.plans.sites import dynamic_children, site_dc_sensor_stats, site_source_numeric_keys
 from quarry.sources.files import csv_scan
 from quarry.streaming.feeds import device_parse_batches
 
 
 def test_only_one_complete_object_is_a_json_object(spark):
     texts = {'{"a":1}': True, '{"a":1}\n\t': True, ' {} ': True, '{"a":1}{"b":2}': False, '{"a":1} junk}': False,
-             '{"a":1': False, '[1]': False, '1': False, '': False, None: False}
+             '{"a":1': False, '[1]': False, '1': False, '': False, None: False, '{"a":1}]': False, '{"a":1}] junk': False,
+             '{"a":1}],[{"b":2}': False, "{'a':1}": False, '{"a":{\'b\':1}}': False, '{"a":1}} junk': False, '{"a":1},"b":2': False,
+             '{"a":1},0] [': False, '{"a":NaN}': False, 'null': False, '{"a":1,"a":{"b":1,"b":2}}': True}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object("t").alias("ok")).collect()
     assert {r.t: r.ok for r in rows} == texts
 
@@ -25,6 +27,16 @@ def test_paths_read_nothing_from_text_with_junk(spark):
     assert [tuple(r) for r in json_extract_paths(df, "d", {"ip": "$.ip"}, ["id"]).orderBy("id").collect()] == [(1, "a"), (2, None)]
 
 
+def test_children_of_any_type_are_json_text(spark):
+    body = '{"source": {"t": "txt", "n": null, "i": 7, "d": 1.50, "o": {"id": 3, "temp": 4.5}, "a": [1, "x"], "q": "\\"1\\""}}'
+    rows = [(1, body), (2, body + "]"), (3, None), (4, '{"source": 5}'), (5, '{"source": {"o": {"id": 1, "id": 2}, "n": null}}')]
+    got = dynamic_children(spark.createDataFrame(rows, "doc_id long, body string")).collect()
+    want = {"t": '"txt"', "n": "null", "i": "7", "d": "1.5", "o": '{"id":3,"temp":4.5}', "a": '[1,"x"]', "q": '"\\"1\\""'}
+    assert {r.sensor_key: r.child for r in got if r.doc_id == 1} == want
+    assert [(r.id, r.temp) for r in got if r.sensor_key == "o"][0] == (3, None)
+    assert [r.child for r in got if r.doc_id == 5] == ['{"id":1,"id":2}', "null"] and {r.doc_id for r in got} == {1, 5}
+
+
 def test_text_fields_of_another_json_type_are_null(spark):
     df = spark.createDataFrame([(1, '{"ip":123,"cn":{"a":1},"cca3":"DEU","temp":"7","signal":8}')], "id long, device string")
     row = parse_devices(df).first()
