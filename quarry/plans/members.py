@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parse import text_timestamp
 from quarry.operators.history import gap_column, scd2_merge, scd2_rebuild
 from quarry.operators.skew import DEFAULT_MAX_ROWS, chunk_hot_keys, chunk_window, lead_across_chunks
+from quarry.operators.stored_history import create_history, deliver_snapshot, read_history
 from quarry.session import scratch_path
 from quarry.sources.files import delimited_scan, read_table
 
@@ -25,6 +26,8 @@ OPEN_END = "2099-12-31 00:00:00"
 GAP = dt.timedelta(hours=1)
 KEYS = ("id",)
 START, END = "start_dt", "end_dt"
+# Days on which the second and the third delivery of the snapshot begin.
+DELIVERY_DAYS = ("2024-02-01", "2024-03-01")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -113,6 +116,17 @@ def member_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def member_history_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored member history after three successive deliveries of the snapshot, by start date."""
+    path = scratch_path(spark, "member-history")
+    create_history(with_timestamps(read_table(spark, folder, "member_history")), path, KEYS)
+    snapshot = with_timestamps(read_table(spark, folder, "member_snapshot"))
+    number = 1 + sum((F.col(START) >= F.lit(day).cast("timestamp")).cast("int") for day in DELIVERY_DAYS)
+    for delivery in range(1, len(DELIVERY_DAYS) + 2):
+        deliver_snapshot(snapshot.filter(number == delivery), path, delivery, KEYS, START, END, OPEN_END, GAP)
+    return read_history(spark, path)
+
+
 def member_current_view(spark: SparkSession, folder: str) -> DataFrame:
     """Open version of every member after the merge: id, start_dt, name, tier, city."""
     merged = merged_member_history(spark, folder)
@@ -334,3 +348,47 @@ SELECT DISTINCT c.id, (SELECT max(p.end_dt) FROM cover p WHERE p.id = c.id AND p
 FROM cover c
 WHERE c.start_dt > (SELECT max(p.end_dt) FROM cover p WHERE p.id = c.id AND p.start_dt < c.start_dt) + INTERVAL 1 HOUR
 """
+
+
+def _delivery_sql(n: int) -> str:
+    """Common table expressions: the history ``h<n>`` after delivery ``n``, from ``h<n - 1>``."""
+    theirs = f"end_dt = TIMESTAMP '2099-12-31 00:00:00' AND id IN (SELECT id FROM s WHERE arrived = {n})"
+    return f"""
+p{n} AS (
+  SELECT *, 1 AS src FROM h{n - 1} WHERE {theirs}
+  UNION ALL SELECT id, start_dt, end_dt, name, tier, city, {n}, 0 FROM s WHERE arrived = {n}),
+r{n} AS (
+  SELECT *, row_number() OVER (PARTITION BY id, start_dt
+      ORDER BY src, name NULLS FIRST, tier NULLS FIRST, city NULLS FIRST, delivery) AS rn FROM p{n}),
+c{n} AS (
+  SELECT *, coalesce(lead(start_dt) OVER (PARTITION BY id ORDER BY start_dt) - INTERVAL 1 HOUR,
+                     TIMESTAMP '2099-12-31 00:00:00') AS next_end FROM r{n} WHERE rn = 1),
+h{n} AS (
+  SELECT id, start_dt, next_end AS end_dt, name, tier, city, if(next_end = end_dt, delivery, {n}) AS delivery FROM c{n}
+  UNION ALL SELECT * FROM h{n - 1} WHERE ({theirs}) IS NOT TRUE)"""
+
+
+MEMBER_HISTORY_DELIVERIES_SQL = f"""
+WITH h0 AS (
+  SELECT id, TRY_CAST(start_dt AS TIMESTAMP) AS start_dt, TRY_CAST(end_dt AS TIMESTAMP) AS end_dt,
+         name, tier, city, 0 AS delivery FROM member_history),
+s AS (
+  SELECT id, start_dt::TIMESTAMP AS start_dt, end_dt::TIMESTAMP AS end_dt, name, tier, city,
+         1 + (start_dt >= '2024-02-01')::INT + (start_dt >= '2024-03-01')::INT AS arrived
+  FROM member_snapshot WHERE end_dt = '2099-12-31 00:00:00'),
+{",".join(_delivery_sql(n) for n in (1, 2, 3))}
+SELECT * FROM h3
+"""
+
+MEMBER_CLOSINGS_SQL = """
+WITH pool AS (
+  SELECT id, TRY_CAST(start_dt AS TIMESTAMP) AS start_dt, name, tier, city, 1 AS src
+  FROM member_history WHERE end_dt = '2099-12-31 00:00:00'
+  UNION ALL SELECT id, TRY_CAST(start_dt AS TIMESTAMP), name, tier, city, 0
+  FROM member_snapshot WHERE end_dt = '2099-12-31 00:00:00'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, start_dt
+      ORDER BY src, name NULLS FIRST, tier NULLS FIRST, city NULLS FIRST) AS rn FROM pool)
+SELECT id, start_dt, lead(start_dt) OVER w - INTERVAL 1 HOUR AS end_dt, tier, lead(tier) OVER w AS next_tier
+FROM ranked WHERE rn = 1 WINDOW w AS (PARTITION BY id ORDER BY start_dt) QUALIFY end_dt IS NOT NULL
+"""
