@@ -16,7 +16,7 @@ from quarry.functions.parse import decimal_amount, is_blank, name_key, us_date
 from quarry.operators import relational as rel
 from quarry.operators.layout import salted_repartition, size_based_salt, uniform_from_hash
 from quarry.operators.nested import composite_id
-from quarry.sources.files import csv_scan, csv_sink, parquet_sink, partitioned_sink, read_table, spread
+from quarry.sources.files import EXACT_CSV, csv_scan, csv_sink, parquet_sink, partitioned_sink, read_table, spread
 
 PHYSICIAN = "Physician_Profile_ID"
 DATE = "Date_of_Payment"
@@ -297,10 +297,6 @@ def payments_country_salt_buckets(
     return salted.select("record_id", COUNTRY, "country_rows", "bucket")
 
 
-#: Quotes inside a field are doubled, so text with quotes, commas, backslashes or line breaks stays one field.
-EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
 def export_by_country(raw: DataFrame, path: str, most_files: int = 8) -> DataFrame:
     """Write payment lines as headerless CSV in one folder per country, replacing ``path``, and
     return the rows and files that each folder then holds.
