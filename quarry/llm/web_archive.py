@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.session import cut_lineage, scratch_path
 
 MAGIC, BLANK = "WARC/1.1\r\n", "\r\n\r\n"
+REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads from this size on are stored once; later pages refer to the first.
 LEAST_REVISIT = 0
 #: Digests of repeated payloads (under 100 bytes each) that are sent to every task; more are joined
@@ -56,7 +57,7 @@ def write_warc(pages: DataFrame, path: str, least: int = LEAST_REVISIT) -> None:
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), name, F.lit(">\r\nWARC-Date: 1970-01-01T00:00:00Z"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {REVISIT}\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("block").cast("string"),
         F.lit("\r\nWARC-Target-URI: "), uri, F.lit(BLANK), F.col("block"))
@@ -111,26 +112,29 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     its payload, those of a revisit from its header.
     """
     pieces = spark.read.option("lineSep", MAGIC).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"), "value")
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
     head = F.octet_length(F.substring_index("value", BLANK, 1))
     length = F.expr("try_cast(declared as bigint)")
-    sizes = pieces.select(
-        "file", "block", "row", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"), head.alias("head"),
-        _header(F.col("value"), "Content-Length").alias("declared"),
-    ).select("file", "block", "row", "size", F.coalesce(len(MAGIC) + F.col("head") + 2 * len(BLANK) + length, F.lit(-1)).alias("span"))
-    found = sizes.groupBy("file").applyInPandas(
-        true_records, "file string, block long, row long, record long, parts long, whole boolean")
-    odd = cut_lineage(found.filter("parts > 1 or not whole"))
-    # An empty piece is the start of a file or lies between two adjacent magic lines; the latter are all odd.
-    pieces_with_text = pieces.filter("value <> ''")
-    records = pieces_with_text.select("value")
+    sized = pieces.withColumn("declared", _header(F.col("value"), "Content-Length")).select(
+        "file", "block", "value", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
+        F.coalesce(len(MAGIC) + head + 2 * len(BLANK) + length, F.lit(-1)).alias("span"))
+    # Where each piece is as long as its header says, all are records. One empty piece is the start of the file.
+    odd = cut_lineage(sized.groupBy("file").agg(
+        F.count_if((F.col("value") != "") & (F.col("size") != F.col("span"))).alias("wrong"), F.count_if(F.col("value") == "").alias("empty")
+    ).filter("wrong > 0 or empty > 1").select("file"))
+    records = pieces.filter("value <> ''").join(odd, "file", "left_anti").select("value")
     if not odd.isEmpty():
-        place = ["file", "block", "row"]
-        parts = pieces.join(odd.filter("whole"), place).groupBy("file", "record").agg(
-            F.sort_array(F.collect_list(F.struct("block", "row", "value"))).alias("parts"))
-        records = pieces_with_text.join(odd, place, "left_anti").select("value").unionByName(
-            parts.select(F.array_join(F.transform("parts", lambda x: x["value"]), MAGIC).alias("value")))
+        # Pieces of the other files are numbered once, in a copy: Spark may cut the files elsewhere when it reads them again.
+        copy = scratch_path(spark, "archive-pieces")
+        sized.join(odd, "file", "left_semi").withColumn("row", F.monotonically_increasing_id()).write.parquet(copy)
+        stored = spark.read.parquet(copy)
+        found = stored.select("file", "block", "row", "size", "span").groupBy("file").applyInPandas(
+            true_records, "file string, block long, row long, record long, parts long, whole boolean")
+        parts = stored.select("file", "block", "row", "value").join(found.filter("whole"), ["file", "block", "row"])
+        held = parts.filter("parts > 1").groupBy("file", "record").agg(
+            F.sort_array(F.collect_list(F.struct("block", "row", "value"))).alias("pieces"))
+        records = records.unionByName(parts.filter("parts = 1").select("value")).unionByName(
+            held.select(F.array_join(F.transform("pieces", lambda x: x["value"]), MAGIC).alias("value")))
     body = _after(_after(F.col("value")))
     records = records.select(
         *(_header(F.col("value"), name).alias(name) for name in ("WARC-Type", "WARC-Target-URI", "WARC-Payload-Digest")),
