@@ -29,12 +29,13 @@ SURE, ROUNDS = 0.6, 8
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# Patterns start at the beginning of a run and take it as a whole, so long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _MENTION = re.compile(r"[+(]{0,2}[0-9](?:[ ().-]{0,3}[0-9])+")
-_MAIL_LIKE = re.compile(r"[\w.%+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?:\.[\w-]+)*")
+_MAIL_LIKE = re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?:\.[\w-]+)*")
 
 
 def _luhn(digits: str) -> bool:
@@ -126,9 +127,18 @@ def _inputs(shapes: np.ndarray) -> np.ndarray:
 
 def _known(text: str, found: list[tuple[int, int, int, str]]) -> list[int]:
     """0, or 1 + kind if a pattern's span covers most of the mention."""
-    spans = pattern_spans(text)
-    return [max((k + 1 for k, a, b in spans if 2 * (min(b, end) - max(a, start)) > end - start), default=0)
-            for start, end, *_ in found]
+    spans: list[list[tuple[int, int]]] = [[] for _ in KINDS]
+    for kind, *span in pattern_spans(text):
+        spans[kind].append(tuple(span))
+    labels = [0] * len(found)
+    for kind, own in enumerate(spans, 1):
+        starts = [a for a, _ in own]
+        for i, (start, end, *_) in enumerate(found):
+            # A span over more than half of the mention holds its middle.
+            at = bisect_right(starts, (start + end) // 2) - 1
+            if at >= 0 and 2 * (min(own[at][1], end) - max(own[at][0], start)) > end - start:
+                labels[i] = kind
+    return labels
 
 
 def _evidence(batches):
