@@ -7,8 +7,6 @@ so plans stay short and a lost executor costs one round at most.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,41 +20,42 @@ def follow_chains(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataF
     the number of links followed. When a chain returns to an id already visited, ``final``
     is the smallest id on the cycle and ``hops`` counts the steps up to the first repeat.
 
-    Each round advances every unfinished chain by one link (a join against the link
-    table), keeping the path walked so far to detect cycles; paths are as long as the
-    chains, not the table.
+    Each round doubles the length of the jumps, so a chain of a thousand links takes ten rounds.
     """
-    links = edges.select(F.col(src).alias("_from"), F.col(dst).alias("_to"))
-    state = links.select(
-        F.col("_from").alias("start"),
-        F.col("_to").alias("cur"),
-        F.lit(1).alias("hops"),
-        F.array("_from").alias("path"),
-    )
-    finished: list[DataFrame] = []
+    links = edges.select(F.col(src).alias("start"), F.col(dst).alias("to"))
+    ended, endless = _jump(links)
+    found = ended.select("start", F.col("to").alias("final"), "hops")
+    if endless.isEmpty():
+        return found
+    # After so many steps every endless walk is on its cycle, and each id of a cycle is where some walk is.
+    rings = endless.select(F.col("to").alias("start")).distinct().join(endless, "start").select("start", "low")
+    rings = cut_lineage(rings.join(rings.groupBy("low").agg(F.count("*").alias("size")), "low").select("start", "low", "size"))
+    tails = endless.select("start").join(rings, "start", "left_anti").join(links, "start")
+    entered, _ = _jump(tails)
+    entered = entered.select("start", "to", "hops").join(rings.select(F.col("start").alias("to"), "low", "size"), "to")
+    return found.unionByName(rings.select("start", F.col("low").alias("final"), F.col("size").alias("hops"))).unionByName(
+        entered.select("start", F.col("low").alias("final"), (F.col("hops") + F.col("size")).alias("hops")))
+
+
+def _jump(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Follow all links ``start -> to`` at once: the walks that end, and those that never do.
+
+    Rows have the place ``to``, the ``hops`` to it and the smallest id ``low`` passed on the way.
+    """
+    walks = cut_lineage(links.select("start", "to", F.lit(1).cast("long").alias("hops"), F.col("start").alias("low"), F.lit(True).alias("open")))
+    steps, before = 1, -1
     while True:
-        step = state.join(links, state["cur"] == links["_from"], "left")
-        in_path = F.array_contains("path", F.col("cur"))
-        # cur repeats an earlier id: the cycle is the path from that id onwards
-        idx = F.array_position("path", F.col("cur"))
-        cycle = F.slice("path", idx.cast("int"), F.size("path") - idx.cast("int") + 1)
-        done_cycle = step.filter(in_path).select(
-            "start", F.array_min(cycle).alias("final"), "hops"
-        )
-        done_end = step.filter(~in_path & F.col("_to").isNull()).select(
-            "start", F.col("cur").alias("final"), "hops"
-        )
-        done = done_cycle.unionByName(done_end)
-        nxt = step.filter(~in_path & F.col("_to").isNotNull()).select(
-            "start",
-            F.col("_to").alias("cur"),
-            (F.col("hops") + 1).alias("hops"),
-            F.array_append("path", F.col("cur")).alias("path"),
-        )
-        finished.append(cut_lineage(done))
-        state = cut_lineage(nxt)
-        if state.isEmpty():
-            return functools.reduce(DataFrame.unionByName, finished)
+        many = walks.filter("open").count()
+        # Each round ends the shortest walks left. If it ends none, the others are endless; they
+        # enter their cycle within as many steps as there are such walks.
+        if many == 0 or (many == before and steps >= many):
+            return walks.filter("not open"), walks.filter("open")
+        following = walks.select(*(F.col(c).alias(f"_{c}") for c in walks.columns))
+        moved = walks.filter("open").join(following, F.col("to") == F.col("_start"), "left").select(
+            "start", F.coalesce("_to", "to").alias("to"), (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+            F.least("low", "_low").alias("low"), F.coalesce("_open", F.lit(False)).alias("open"))
+        walks = cut_lineage(walks.filter("not open").unionByName(moved))
+        steps, before = 2 * steps, many
 
 
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:

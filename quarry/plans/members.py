@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import text_timestamp
-from quarry.operators.history import gap_column, scd2_merge, scd2_rebuild
+from quarry.operators.history import gap_column, lead_with_default, scd2_merge, scd2_rebuild
 from quarry.operators.skew import DEFAULT_MAX_ROWS, chunk_hot_keys, chunk_window, lead_across_chunks
 from quarry.operators.stored_history import create_history, deliver_snapshot, read_history
 from quarry.session import scratch_path
@@ -192,6 +192,27 @@ def member_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return history_gaps(merged_member_history(spark, folder))
 
 
+def tier_stays(versions: DataFrame) -> DataFrame:
+    """Consecutive versions of an id with the same tier as one stay, with its time and the tier that came next.
+
+    Returns id, tier, since, until, next_tier and versions; the last stay of an id lasts to the open end.
+    """
+    w = Window.partitionBy("id").orderBy(START)
+    changed = (F.row_number().over(w) == 1) | ~F.col("tier").eqNullSafe(F.lag("tier").over(w))
+    numbered = versions.withColumn("changed", changed.cast("int")).withColumn("stay", F.sum("changed").over(w))
+    stays = numbered.groupBy("id", "stay").agg(
+        F.min(START).alias("since"), F.min("tier").alias("tier"), F.count("*").alias("versions"))
+    begun = stays.withColumn("begin", F.struct("since", "tier"))
+    return lead_with_default(begun, ["id"], "since", "begin", None, "next").select(
+        "id", "tier", "since", F.coalesce("next.since", F.lit(OPEN_END).cast("timestamp")).alias("until"),
+        F.col("next.tier").alias("next_tier"), "versions")
+
+
+def member_tier_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each member stayed in a tier, from the rebuilt history."""
+    return tier_stays(member_history_rebuild(spark, folder))
+
+
 def member_history_chain_check(
     spark: SparkSession, folder: str, max_rows_per_task: int = DEFAULT_MAX_ROWS
 ) -> DataFrame:
@@ -286,6 +307,18 @@ SELECT id, start_dt,
 FROM ranked WHERE rn = 1
 """
 
+MEMBER_TIER_STAYS_SQL = f"""
+WITH marked AS (
+  SELECT *, row_number() OVER w AS n, lag(tier) OVER w AS before FROM ({MEMBER_HISTORY_REBUILD_SQL})
+  WINDOW w AS (PARTITION BY id ORDER BY start_dt)),
+numbered AS (
+  SELECT *, sum(if(n = 1 OR tier IS DISTINCT FROM before, 1, 0)) OVER (PARTITION BY id ORDER BY start_dt) AS stay FROM marked),
+stays AS (SELECT id, stay, min(tier) AS tier, min(start_dt) AS since, count(*) AS versions FROM numbered GROUP BY ALL)
+SELECT id, tier, since, coalesce(lead(since) OVER w, TIMESTAMP '2099-12-31 00:00:00') AS until,
+       lead(tier) OVER w AS next_tier, versions
+FROM stays WINDOW w AS (PARTITION BY id ORDER BY stay)
+"""
+
 MEMBER_CURRENT_VIEW_SQL = f"""
 WITH merged AS ({MERGED_HISTORY_SQL})
 SELECT id, start_dt, name, tier, city FROM merged

@@ -8,12 +8,15 @@ any number of puts is one aggregation (``max_by``) instead of a row-at-a-time cl
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from quarry.session import cut_lineage
+
 CELL_SCHEMA = StructType(
     [
         StructField("row_key", StringType()),
@@ -75,3 +78,22 @@ def cell_put(
 ) -> DataFrame:
     """Put every row of ``df`` (in ``order``) into the cell table ``cells`` (or an empty one)."""
     return apply_puts(cells, rows_to_puts(df, row_key, family, qualifiers, order))
+
+
+def store_cells(cells: DataFrame, path: str) -> DataFrame:
+    """Store cells in the new folder ``path``, in buckets of the cell key, and return them as a table.
+
+    The buckets are as many as a shuffle has partitions, so puts can be joined to them as they lie.
+    """
+    spark = cells.sparkSession
+    name = f"cells_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells.select(*CELL_KEY, "value").write.bucketBy(buckets, *CELL_KEY).sortBy(*CELL_KEY).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def put_into_stored(stored: DataFrame, puts: DataFrame) -> DataFrame:
+    """The cells of :func:`store_cells` after ``puts``. Only the puts are shuffled, however large the table is."""
+    # Stored first: a family that is the same in all puts would otherwise drop out of the join key, and the buckets not fit it.
+    last = cut_lineage(puts.groupBy(*CELL_KEY).agg(F.max_by("value", "seq").alias("new")))
+    return stored.join(last, CELL_KEY, "full").select(*CELL_KEY, F.coalesce("new", "value").alias("value"))

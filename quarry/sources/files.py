@@ -1,9 +1,8 @@
 """File readers and writers.
 
-Every reader returns a lazy DataFrame; every writer is one Spark write action. Readers
-that infer a schema cost an extra pass over the input, so the typed jobs declare schemas
-instead and the inferring readers are opt-in. CSV readers accept line breaks inside quoted
-fields; such files can't be split, so large feeds should come as many files.
+Every reader returns a lazy DataFrame; every writer is one Spark write action. CSV readers accept line breaks inside quoted
+fields; such files can't be split. A caller who knows that a feed has no such line breaks says
+``line_breaks=False``, and large files are then read by several tasks.
 """
 
 from __future__ import annotations
@@ -39,37 +38,28 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def csv_scan(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, null_value: str | None = None, line_breaks: bool = True) -> DataFrame:
     """CSV with a header line; every column is read as text.
 
     With a ``null_value`` marker (such as ``\\N``), only that marker reads as null and a
     quoted empty field stays an empty string; by default both read as null.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("multiLine", line_breaks)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
 
 
-def csv_scan_inferred(
-    spark: SparkSession, path: str, null_value: str | None = None
-) -> DataFrame:
-    """CSV with a header, column types inferred (one extra scan); ``null_value`` reads as null."""
-    options = {"header": True, "inferSchema": True, "multiLine": True}
-    if null_value is not None:
-        options["nullValue"] = null_value
-    return spark.read.csv(path, **options)
-
-
 def csv_scan_typed(
     spark: SparkSession,
     path: str,
     schema: StructType | str,
     null_value: str | None = None,
     header: bool = True,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """CSV under a declared schema: no inference pass, and ``null_value`` reads as null."""
-    reader = spark.read.schema(schema).option("header", header).option("multiLine", True)
+    reader = spark.read.schema(schema).option("header", header).option("multiLine", line_breaks)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
@@ -77,7 +67,7 @@ def csv_scan_typed(
 
 def delimited_scan(
     spark: SparkSession, path: str, fmt: str = "csv", sep: str = "|", header: bool = True,
-    null_value: str | None = None,
+    null_value: str | None = None, line_breaks: bool = True,
 ) -> DataFrame:
     """Delimited text (pipe by default) with or without a header, all columns as text."""
     reader = (
@@ -85,7 +75,7 @@ def delimited_scan(
         .option("sep", sep)
         .option("header", header)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)

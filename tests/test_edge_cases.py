@@ -306,22 +306,10 @@ def test_file_sinks_round_trip(spark, tmp_path, odd):
     assert files.csv_scan(spark, csv, null_value="\\N").exceptAll(raw).count() == 0
 
 
-def test_text_and_inferred_csv_sources(spark, tmp_path, odd):
-    from quarry.plans.linkage import CMP
+def test_text_source(spark, tmp_path, odd):
     from quarry.sources import files
 
     log = spark.read.parquet(f"{odd}/app_log.parquet").filter(~F.col("value").contains("\n"))
     folder = str(tmp_path / "log")
     files.text_sink(log, folder)
     assert parse_log_lines(files.text_scan(spark, folder)).exceptAll(parse_log_lines(log)).count() == 0
-
-    pairs = spark.read.parquet(f"{odd}/match_pairs.parquet")
-    csv = str(tmp_path / "pairs")
-    files.csv_sink(pairs, csv)
-    inferred = files.csv_scan_inferred(spark, csv, null_value="?")
-    types = dict(inferred.dtypes)
-    assert types["id_1"] in ("int", "bigint") and types["cmp_fname_c1"] == "double"
-    assert types["is_match"] == "boolean"
-    missing = pairs.filter(F.col("cmp_fname_c2") == "?").count()
-    assert inferred.filter(F.col("cmp_fname_c2").isNull()).count() == missing
-    assert len(CMP) == 9

@@ -43,6 +43,8 @@ def test_follow_chains_matches_brute_force(spark):
     rng = random.Random(7)
     links = {i: rng.randrange(0, 60) for i in rng.sample(range(60), 40)}
     links.update({100: 101, 101: 100, 102: 102, 103: 104})  # a two-cycle, a self-loop, a tail
+    links.update({i: i + 1 for i in range(1000, 1700)})  # a long chain
+    links.update({i: 2000 + (i - 1999) % 90 for i in range(2000, 2090)} | {i: i - 1 for i in range(2090, 2200)})  # a ring with a tail
     df = spark.createDataFrame(list(links.items()), "src long, dst long")
     got = {r.start: (r.final, r.hops) for r in follow_chains(df).collect()}
     assert got == _chains_brute(links)

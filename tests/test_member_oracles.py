@@ -17,6 +17,7 @@ CASES = [
     (m.member_snapshot_audit, m.MEMBER_SNAPSHOT_AUDIT_SQL),
     (m.merged_member_history, m.MERGED_HISTORY_SQL),
     (m.member_history_rebuild, m.MEMBER_HISTORY_REBUILD_SQL),
+    (m.member_tier_stays, m.MEMBER_TIER_STAYS_SQL),
     (m.member_history_deliveries, m.MEMBER_HISTORY_DELIVERIES_SQL),
 ]
 
