@@ -7,9 +7,10 @@ its weight, darts hit that region at places that only its hash decides, and each
 the sketch keeps its earliest dart. The work follows the shingles and darts, not their product.
 
 Documents that share a band of sketch values are candidates; their exact similarity decides.
-Large groups of copies collapse by a comparison with one leader; what then is still in
-different classes is compared in blocks of bounded size, so no link is lost, no task holds a
-whole group, and pairs are never written out.
+Large groups of copies collapse by a comparison with one leader. Of what then is still in different
+classes, small bands are compared as they are. Texts of large bands are alike, but most are not alike
+enough: they are compared only with texts that share one of their rarest shingles, which any two
+similar texts do. So no link is lost, no task holds a whole group, and pairs are never written out.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 26, 5
 #: Members of a band that are held together while it is compared.
 BLOCK = 128
+#: Counters that tell rare shingles from frequent ones (8 bytes each, sent to every task).
+COUNTERS = 1 << 20
 
 _U = np.uint64
 
@@ -134,12 +137,66 @@ def _linked(least: float):
     return check
 
 
+def _count_shingles(batches):
+    """How often each counter is hit, once for each task."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for value in batch.column(0):
+            data = value.as_buffer()
+            counts += np.bincount(np.frombuffer(data, np.uint32, data.size // 8) % COUNTERS, minlength=COUNTERS)
+    hit = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(hit), pa.array(counts[hit])], names=["counter", "hits"])
+
+
+def _rarest(counts: np.ndarray, least: float):
+    """The rarest shingles of each text, in an order that is the same for all texts.
+
+    Let two texts weigh x >= y and be similar. Then they share a weight of at least
+    ``least / (1 + least) * (x + y)``, so the weight before the first shared shingle is at most
+    ``(1 - least) * x`` in the heavier text and ``(1 - least) / (1 + least) * y`` in the lighter one.
+    ``light`` marks shingles within the second limit. Shingles of a single text are left out.
+    """
+    def run(batches):
+        for batch in batches:
+            names, texts, lights, sizes = [], [], [], []
+            for row, value in enumerate(batch.column(1)):
+                data = value.as_buffer()
+                many = data.size // 8
+                name, weight = np.frombuffer(data, np.uint32, many), np.frombuffer(data, np.float32, many, 4 * many).astype(float)
+                hits = counts[name % COUNTERS]
+                order = np.lexsort((name, hits))
+                before = np.cumsum(weight[order]) - weight[order]
+                total = weight.sum()
+                # The small surplus makes up for rounding.
+                kept = (before <= (1 - least + 1e-5) * total) & (hits[order] > 1)
+                names.append(name[order][kept])
+                lights.append(before[kept] <= ((1 - least) / (1 + least) + 1e-5) * total)
+                texts.append(np.full(kept.sum(), row))
+                sizes.append(np.full(kept.sum(), total))
+            if names:
+                name, text, light, size = map(np.concatenate, (names, texts, lights, sizes))
+                yield pa.record_batch([pa.array(name.astype(np.int64)), batch.column(0).take(pa.array(text)), batch.column(2).take(pa.array(text)),
+                                       pa.array(light), pa.array(size)], names=["band", "id", "class", "light", "size"])
+
+    return run
+
+
+def _met(rows: list[dict], band: int):
+    """Function that tells which of ``rows`` from a place on must be compared with row ``i`` in this group."""
+    if rows[0]["bands"] is None:
+        light, size = np.array([r["light"] for r in rows]), np.array([r["size"] for r in rows])
+        return lambda i, start: np.where(size[start:] < size[i], light[start:], light[i])
+    # A pair is compared only in the first band that it shares.
+    bands = np.array([r["bands"] for r in rows])
+    place = int(np.flatnonzero(bands[0] == band)[0])
+    return lambda i, start: (bands[start:] == bands[i]).argmax(axis=1) == place
+
+
 def _block_links(rows: list[dict], least: float) -> list[tuple[int, int]]:
-    """Links that join classes within one block, or between the two blocks, of a band."""
+    """Links that join classes within one block, or between the two blocks, of a band or shingle."""
     band, low, high = (rows[0][k] for k in ("band", "low", "high"))
     rows = sorted(rows, key=lambda r: r["block"])
-    bands = np.array([r["bands"] for r in rows])
-    place = int(np.flatnonzero(bands[0] == band)[0])
+    met = _met(rows, band)
     parent = {r["class"]: r["class"] for r in rows}
 
     def top(c: int) -> int:
@@ -151,8 +208,7 @@ def _block_links(rows: list[dict], least: float) -> list[tuple[int, int]]:
     cut = sum(r["block"] == low for r in rows)
     for i, a in enumerate(rows[:cut]):
         start = i + 1 if low == high else cut
-        # A pair is compared only in the first band that it shares.
-        for j in start + np.flatnonzero((bands[start:] == bands[i]).argmax(axis=1) == place):
+        for j in start + np.flatnonzero(met(i, start)):
             b = rows[j]
             x, y = top(a["class"]), top(b["class"])
             if x != y and similarity(a["shingles"], b["shingles"]) >= least:
@@ -206,16 +262,38 @@ def link_classes(members: DataFrame, sets: DataFrame, least: float) -> DataFrame
 
     now = members.join(classes.toDF("id", "class"), "id", "left").select(
         "band", "id", F.coalesce("class", "id").alias("class"))
-    mixed = now.groupBy("band").agg(F.count("*").alias("n"), F.min("class").alias("a"), F.max("class").alias("b"))
-    now = now.join(mixed.filter("a <> b").select("band", "n"), "band")
+    now = cut_lineage(_mixed(now))
+    small = now.filter(F.col("n") <= BLOCK).withColumns({"light": F.lit(None).cast("boolean"), "size": F.lit(None).cast("double")})
+    large = cut_lineage(now.filter(F.col("n") > BLOCK).select("id", "class").distinct())
+    groups = _compared(small, sets, least)
+    if not large.isEmpty():
+        texts = cut_lineage(sets.join(large, "id").select("id", "shingles", "class"))
+        counts = np.zeros(COUNTERS, np.int64)
+        found = texts.select("shingles").mapInArrow(_count_shingles, "counter long, hits long").groupBy("counter").agg(F.sum("hits").alias("hits"))
+        found = found.toArrow()
+        counts[found["counter"].to_numpy()] = found["hits"].to_numpy()
+        rare = cut_lineage(texts.mapInArrow(_rarest(counts, least), "band long, id long, class long, light boolean, size double"))
+        groups = groups.unionByName(_compared(_mixed(rare).filter("lights > 0"), sets.withColumn("bands", F.lit(None).cast("array<long>")), least))
+    met = cut_lineage(groups)
+    return classes if met.isEmpty() else connected_components(led.unionByName(met), "u", "v")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of groups (``band``) with several classes, with the group's size ``n``."""
+    light = F.count_if("light") if "light" in members.columns else F.lit(0)
+    mixed = members.groupBy("band").agg(F.count("*").alias("n"), light.alias("lights"), F.min("class").alias("a"), F.max("class").alias("b"))
+    return members.join(mixed.filter("a <> b").select("band", "n", "lights"), "band")
+
+
+def _compared(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links between classes in each group, which is cut into blocks; each pair of blocks meets in one place."""
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    now = now.withColumn("block", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
+    now = members.withColumn("block", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), parts - 1)))
     now = now.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "id", "class")
+                     "block", "id", "class", "light", "size")
     rows = now.join(sets, "id").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-    met = cut_lineage(rows.mapInArrow(_blocks(least), "u long, v long"))
-    return classes if met.isEmpty() else connected_components(led.unionByName(met), "u", "v")
+    return rows.mapInArrow(_blocks(least), "u long, v long")
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -227,8 +305,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     next. ``class_id`` is the smallest id of the class, ``class_size`` its number of rows.
 
     Equal texts are always in one class; null counts as empty. A text without words is similar
-    to equal texts only. Rows without id take part, but name a class only if no other row can:
-    such a class has a null id. Every row is returned, repeated ones too.
+    to equal texts only. Different texts with one id count as one document. Rows without id take
+    part, but name a class only if no other row can: such a class has a null id. Every row is
+    returned, repeated ones too.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_print(text).alias("print"),
                        F.col(text).cast("binary").alias("text"))
