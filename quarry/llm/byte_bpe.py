@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import os
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from quarry.llm.words import hash_spans, mix
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Pre-tokens whose ids a Python worker remembers, from one task to the next.
-REMEMBERED = 100_000
+REMEMBERED = 150_000
 
 _U = np.uint64
 
@@ -83,10 +82,14 @@ class PerfectHash:
         return self.key[slots].tolist()
 
 
+def _packed(ids: tuple[int, ...]) -> bytes:
+    return b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 class ByteBPE:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, list(ranks)
-        self.bytes = {rank: token for token, rank in ranks.items()}
+        self.ids = [_packed((rank,)) for rank in ranks.values()]
         self.whole = PerfectHash(self.tokens)
 
     def merge(self, word: bytes) -> tuple[int, ...]:
@@ -113,12 +116,12 @@ class ByteBPE:
             at = after[at]
         return tuple(out)
 
-    def lookup(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        """Ids of distinct pre-tokens."""
+    def lookup(self, words: list[str]) -> dict[str, bytes]:
+        """Packed ids of distinct pre-tokens."""
         keys = [w.encode() for w in words]
-        tokens, ranks = self.tokens, self.ranks
+        tokens, ids = self.tokens, self.ids
         return {
-            word: (ranks[key],) if tokens[place] == key else self.merge(key)
+            word: ids[place] if tokens[place] == key else _packed(self.merge(key))
             for word, key, place in zip(words, keys, self.whole.find(keys) if keys else (), strict=True)
         }
 
@@ -130,7 +133,7 @@ class _Found(dict):
         super().__init__(found)
         self.known = known
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         return self.known[word]
 
 
@@ -142,7 +145,7 @@ def _encoder(docs: DataFrame, ranks: dict[bytes, int], text: str, out: str, patt
     memory = docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches):
-        known: dict[str, tuple[int, ...]] = memory.value
+        known: dict[str, bytes] = memory.value
         for batch in batches:
             packed = []
             for value in batch.column(column):
@@ -154,7 +157,7 @@ def _encoder(docs: DataFrame, ranks: dict[bytes, int], text: str, out: str, patt
                         known.update(found)
                     else:
                         ids = _Found(found, known)
-                packed.append(np.fromiter(chain.from_iterable(map(ids.__getitem__, words)), "<u4").tobytes())
+                packed.append(b"".join(map(ids.__getitem__, words)))
             yield batch.append_column(out, pa.array(packed, pa.binary()))
 
     return run
@@ -162,13 +165,23 @@ def _encoder(docs: DataFrame, ranks: dict[bytes, int], text: str, out: str, patt
 
 def _decoder(column: int, ranks: dict[bytes, int], out: str):
     """A function that appends the bytes ``out`` that the ids in ``column`` stand for."""
-    tokens = {rank: token for token, rank in ranks.items()}
+    size = np.zeros(max(ranks.values()) + 1, np.int64)
+    for token, rank in ranks.items():
+        size[rank] = len(token)
+    data = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
+    start = np.cumsum(size) - size
+
+    def text(value: pa.Scalar) -> bytes:
+        ids = np.frombuffer(value.as_py() or b"", "<u4")
+        if len(ids) and (ids.max() >= len(size) or not size[ids].all()):
+            raise KeyError("token id outside the vocabulary")
+        many = size[ids]
+        # Each byte's place in the vocabulary: where its token starts there, and how far the byte is into the token.
+        return data[np.repeat(start[ids] - np.cumsum(many) + many, many) + np.arange(many.sum())].tobytes()
 
     def run(batches):
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(v.as_py() or b"", "<u4").tolist()))
-                     for v in batch.column(column)]
-            yield batch.append_column(out, pa.array(texts, pa.binary()))
+            yield batch.append_column(out, pa.array(map(text, batch.column(column)), pa.binary()))
 
     return run
 
