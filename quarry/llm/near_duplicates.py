@@ -263,21 +263,34 @@ def link_classes(members: DataFrame, sets: DataFrame, least: float) -> DataFrame
     now = members.join(classes.toDF("id", "class"), "id", "left").select(
         "band", "id", F.coalesce("class", "id").alias("class"))
     now = cut_lineage(_mixed(now))
-    small = now.filter(F.col("n") <= BLOCK).withColumns({"light": F.lit(None).cast("boolean"), "size": F.lit(None).cast("double")})
-    large = cut_lineage(now.filter(F.col("n") > BLOCK).select("id", "class").distinct())
-    groups = _compared(small, sets, least)
+    now = now.withColumns({"light": F.lit(None).cast("boolean"), "size": F.lit(None).cast("double")})
+    large = now.filter(F.col("n") > BLOCK)
+    groups, rare = _compared(now, sets, least), None
     if not large.isEmpty():
-        texts = cut_lineage(sets.join(large, "id").select("id", "shingles", "class"))
-        counts = np.zeros(COUNTERS, np.int64)
-        found = texts.select("shingles").mapInArrow(_count_shingles, "counter long, hits long").groupBy("counter").agg(F.sum("hits").alias("hits"))
-        found = found.toArrow()
-        counts[found["counter"].to_numpy()] = found["hits"].to_numpy()
-        rare = cut_lineage(texts.mapInArrow(_rarest(counts, least), "band long, id long, class long, light boolean, size double"))
-        groups = groups.unionByName(_compared(_mixed(rare).filter("lights > 0"), sets.withColumn("bands", F.lit(None).cast("array<long>")), least))
+        texts = cut_lineage(sets.join(large.select("id", "class").distinct(), "id").select("id", "shingles", "class"))
+        rare = cut_lineage(_mixed(_rare_shingles(texts, least)).filter("lights > 0"))
+    # Both ways find all links; bands of texts that are near copies of each other are shorter as they are.
+    if rare is not None and _copies(rare) < _copies(large):
+        without_bands = sets.withColumn("bands", F.lit(None).cast("array<long>"))
+        groups = _compared(now.filter(F.col("n") <= BLOCK), sets, least).unionByName(_compared(rare, without_bands, least))
     met = cut_lineage(groups)
     return classes if met.isEmpty() else connected_components(led.unionByName(met), "u", "v")
 
 
+def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """The rows of ``_rarest`` for ``texts`` (``id``, ``shingles``, ``class``), named ``band`` like other groups."""
+    counts = np.zeros(COUNTERS, np.int64)
+    found = texts.select("shingles").mapInArrow(_count_shingles, "counter long, hits long").groupBy("counter").agg(
+        F.sum("hits").alias("hits")).toArrow()
+    counts[found["counter"].to_numpy()] = found["hits"].to_numpy()
+    return cut_lineage(texts.mapInArrow(_rarest(counts, least), "band long, id long, class long, light boolean, size double"))
+
+
+def _copies(members: DataFrame) -> int:
+    """Rows that ``_compared`` sends for ``members``."""
+    return members.agg(F.sum(F.ceil(F.col("n") / BLOCK))).first()[0] or 0
+
+
 def _mixed(members: DataFrame) -> DataFrame:
     """Members of groups (``band``) with several classes, with the group's size ``n``."""
     light = F.count_if("light") if "light" in members.columns else F.lit(0)

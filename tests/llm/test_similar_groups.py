@@ -8,8 +8,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
-
 from quarry.llm import near_duplicates as nd
 
 
@@ -35,13 +33,8 @@ def test_links_in_large_groups_equal_those_of_small_ones(spark):
 @pytest.mark.parametrize("count", [1000, 4000])
 def test_compared_rows_grow_with_the_texts(spark, monkeypatch, count):
     seen = []
-    compared = nd._compared
-
-    def counted(members, sets, least):
-        seen.append(members.agg(F.sum(F.ceil(F.col("n") / nd.BLOCK))).first()[0] or 0)
-        return compared(members, sets, least)
-
-    monkeypatch.setattr(nd, "_compared", counted)
+    copies = nd._copies
+    monkeypatch.setattr(nd, "_copies", lambda members: seen.append(copies(members)) or seen[-1])
     table = spark.createDataFrame(similar_texts(count), "doc_id long, text string").repartition(4)
     assert nd.near_duplicate_report(table).filter("class_size = 2").count() == count // 10 * 2
-    assert sum(seen) < 12 * count
+    assert seen and min(seen) < 5 * count
