@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 26, 5
 #: Members of a band that are held together while it is compared.
 BLOCK = 128
+#: Bands with more members are compared by rare shingles; in others a member is sent to 32 blocks at most.
+LARGE = 32 * BLOCK
 #: Counters that tell rare shingles from frequent ones (8 bytes each, sent to every task).
 COUNTERS = 1 << 20
 
@@ -264,15 +266,15 @@ def link_classes(members: DataFrame, sets: DataFrame, least: float) -> DataFrame
         "band", "id", F.coalesce("class", "id").alias("class"))
     now = cut_lineage(_mixed(now))
     now = now.withColumns({"light": F.lit(None).cast("boolean"), "size": F.lit(None).cast("double")})
-    large = now.filter(F.col("n") > BLOCK)
-    groups, rare = _compared(now, sets, least), None
+    large = now.filter(F.col("n") > LARGE)
+    groups = _compared(now, sets, least)
     if not large.isEmpty():
-        texts = cut_lineage(sets.join(large.select("id", "class").distinct(), "id").select("id", "shingles", "class"))
-        rare = cut_lineage(_mixed(_rare_shingles(texts, least)).filter("lights > 0"))
-    # Both ways find all links; bands of texts that are near copies of each other are shorter as they are.
-    if rare is not None and _copies(rare) < _copies(large):
-        without_bands = sets.withColumn("bands", F.lit(None).cast("array<long>"))
-        groups = _compared(now.filter(F.col("n") <= BLOCK), sets, least).unionByName(_compared(rare, without_bands, least))
+        texts = sets.join(large.select("id", "class").distinct(), "id").select("id", "shingles", "class")
+        rare = _mixed(_rare_shingles(texts, least)).filter("lights > 0")
+        # Both ways find all links; texts that are mostly near copies of each other are fewer rows as they are.
+        if _copies(rare) < _copies(large):
+            without_bands = sets.withColumn("bands", F.lit(None).cast("array<long>"))
+            groups = _compared(now.filter(F.col("n") <= LARGE), sets, least).unionByName(_compared(rare, without_bands, least))
     met = cut_lineage(groups)
     return classes if met.isEmpty() else connected_components(led.unionByName(met), "u", "v")
 

@@ -24,7 +24,8 @@ def similar_texts(count: int) -> list[tuple[int, str]]:
     return rows
 
 
-def test_links_in_large_groups_equal_those_of_small_ones(spark):
+def test_links_in_large_groups_equal_those_of_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(nd, "LARGE", nd.BLOCK)
     table = spark.createDataFrame(similar_texts(700), "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.class_id for r in nd.near_duplicate_report(table).collect()}
     assert got == {i: i - 1 if i % 10 == 9 else i for i in range(700)}
@@ -32,6 +33,7 @@ def test_links_in_large_groups_equal_those_of_small_ones(spark):
 
 @pytest.mark.parametrize("count", [1000, 4000])
 def test_compared_rows_grow_with_the_texts(spark, monkeypatch, count):
+    monkeypatch.setattr(nd, "LARGE", nd.BLOCK)
     seen = []
     copies = nd._copies
     monkeypatch.setattr(nd, "_copies", lambda members: seen.append(copies(members)) or seen[-1])
