@@ -67,6 +67,25 @@ def device_hourly_stream(stream: DataFrame, lateness: str = "7 hours") -> DataFr
     )
 
 
+def device_session_stream(stream: DataFrame, lateness: str = "7 hours", silence_hours: int = 24) -> DataFrame:
+    """The periods in which each device kept sending, with pauses of at most ``silence_hours``.
+
+    A period is emitted once, when no reading up to ``lateness`` behind the latest one can prolong it
+    or join it to another. Copies of a reading (same id) count once. State holds one row for each open
+    period, however many readings it has.
+    """
+    parsed = parse_devices(stream).filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+    deduped = parsed.withWatermark("timestamp", lateness).dropDuplicates(["id", "timestamp"])
+    # Readings are whole seconds apart: half a second more keeps a pause of exactly the limit inside.
+    period = F.session_window("timestamp", f"{silence_hours} hours 500 milliseconds")
+    return deduped.groupBy("device_id", period).agg(
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min("battery_level").alias("min_battery"),
+    ).drop("session_window")
+
+
 def log_level_minute_stream(lines: DataFrame, lateness: str = "30 minutes") -> DataFrame:
     """Parsed log lines per minute and level by the time written in the line.
 
