@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import renamed
 from quarry.llm.words import LOWER, PLAIN, Vocabulary, chunks, runs
 
 #: Consecutive words of a benchmark item that make a hit.
@@ -221,6 +222,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop documents that hold a benchmark passage; keep all others and all columns."""
-    return find_contamination(docs, benchmark).filter(F.size("contamination.spans") == 0).drop("contamination")
+    found = find_contamination(renamed(docs, "text"), benchmark)
+    return found.filter(F.size("contamination.spans") == 0).drop("contamination").toDF(*docs.columns)
 
 

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import renamed
+
 KINDS = ["email", "ip", "card", "phone"]
 #: Different texts from which the random field learns.
 SAMPLE = 20_000
@@ -270,7 +272,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text", field: SkipChainFiel
     Spans are those of ``find_personal_data``. Null texts stay null, and all columns stay.
     """
     field = field or learn_field(docs, text)
-    column = docs.columns.index(text)
+    column, plain = docs.columns.index(text), renamed(docs, text)
 
     def run(batches):
         for batch in batches:
@@ -285,7 +287,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text", field: SkipChainFiel
                 out.append("".join((*parts, value[end:])) if parts else value)
             yield batch.set_column(column, text, pa.array(out, pa.string()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import own_prefix
 from quarry.session import cut_lineage
 
 #: White space that separates words.
@@ -67,13 +68,14 @@ def text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     words = F.filter(F.split(value, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "")
     lines = F.filter(F.split(value, "\n"), lambda x: F.translate(x, SPACES, "") != "")
     counts = _with(words, lambda w: F.struct(F.size(w).alias("words"), _repeated_words(w).alias("repeated")))
-    docs = docs.withColumn("_counts", counts).withColumns({
-        "n_words": F.col("_counts.words").cast("long"),
+    own = own_prefix(docs) + "counts"
+    docs = docs.withColumn(own, counts).withColumns({
+        "n_words": F.col(own + ".words").cast("long"),
         "word_chars": F.length(F.translate(value, SPACES, "")).cast("long"),
         "n_symbols": (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("_counts.repeated").cast("long"),
-    }).drop("_counts")
+        "n_repeat_words": F.col(own + ".repeated").cast("long"),
+    }).drop(own)
     return docs.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
@@ -101,11 +103,12 @@ def judge_quality(docs: DataFrame, text: str = "text", source: str = "source") -
     """Replace ``text`` by the columns of ``text_rules``, ``source_rate`` and ``kept``.
 
     ``kept`` is false for a failed text, and for any text of a source whose shrunk failure rate
-    is above one half. Every row is returned.
+    is above one half. Every row is returned. Existing columns of these names are replaced.
     """
-    judged = cut_lineage(text_rules(docs, text).drop(text))
-    rates = source_rates(judged, source).select(F.col(source).alias("_source"), F.col("rate").alias("source_rate"))
-    return judged.join(rates, F.col(source).eqNullSafe(F.col("_source")), "left").drop("_source").withColumn(
+    judged = cut_lineage(text_rules(docs, text).drop(text, "source_rate"))
+    own = own_prefix(judged) + "source"
+    rates = source_rates(judged, source).select(F.col(source).alias(own), F.col("rate").alias("source_rate"))
+    return judged.join(rates, F.col(source).eqNullSafe(F.col(own)), "left").drop(own).withColumn(
         "kept", ~F.col("base_failed") & (F.col("source_rate") <= MOST_FAILING))
 
 

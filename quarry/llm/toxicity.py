@@ -17,7 +17,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import SPACED, Chunk, Vocabulary, chunks, hash_spans
@@ -119,27 +119,30 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """Return ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored). The model learns from at
-    most ``sample`` of them, never from held-out rows: ids whose crc32 is divisible by 5. If a part
-    of the sample has one label only, the score is 1 where a known or learned insult stands and
-    the text otherwise gets 0. Null texts count as empty. Repeated rows get equal scores.
+    most ``sample`` of them, never from held-out rows: ids whose crc32 is divisible by 5. Each label is
+    dealt evenly to the parts of the sample that the lexicon, the trees and the curve learn from. With
+    fewer than two texts of a label, the score is 1 where a known or learned insult stands, else 0. Null texts count as empty. Repeated rows get equal scores.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.withColumn("fold", fold(F.col("doc_id"))).filter("fold > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    # At most ``sample`` ids are ranked. The trees and the curve come first when a label is rare.
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    known = known.withColumn("part", (rank + 2) % 4 + 1)
     learn = cut_lineage(texts.join(F.broadcast(known), "doc_id"))
-    lexicon = _lexicon(learn.filter("fold in (2, 3)"))
+    lexicon = _lexicon(learn.filter("part in (2, 3)"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    learn = cut_lineage(vectors.transform(text_features(learn, lexicon)).select("fold", "features", F.col("toxic").cast("double").alias("label")))
-    parts = {r["part"]: r["kinds"] for r in learn.filter("fold in (1, 4)").groupBy(F.col("fold").alias("part")).agg(
+    learn = cut_lineage(vectors.transform(text_features(learn, lexicon)).select("part", "features", F.col("toxic").cast("double").alias("label")))
+    parts = {r["part"]: r["kinds"] for r in learn.filter("part in (1, 4)").groupBy("part").agg(
         F.countDistinct("label").alias("kinds")).collect()}
     scored = vectors.transform(text_features(texts, lexicon))
     if parts.get(1) == parts.get(4) == 2:
-        trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(learn.filter("fold = 4"))
+        trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(learn.filter("part = 4"))
 
         def raised(frame: DataFrame) -> DataFrame:
             return trees.transform(frame).withColumn("raw", vector_to_array("probability")[1])
 
-        curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raised(learn.filter("fold = 1")))
+        curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raised(learn.filter("part = 1")))
         scored = curve.transform(raised(scored).drop("prediction"))
         score = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
     else:
@@ -150,5 +153,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Drop documents predicted as toxic; keep all others, rows without id, and all columns."""
-    toxic = score_toxicity(docs, labels).filter("predicted = 1 and doc_id is not null").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    toxic = score_toxicity(docs, labels).filter("predicted = 1").select(F.col("doc_id").alias("toxic_id")).distinct()
+    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import own_prefix
 from quarry.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -115,18 +116,19 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
         F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\."))).alias("labels"),
         F.max(F.size(F.split("key", "/")) - 1).alias("folders")).first()
     host, path = split_url(F.col(url))
+    own = own_prefix(pages)
     pages = pages.withColumns({"host": host, "path": path})
     keys = url_keys(F.col("host"), F.col("path"), depth.labels or 1, depth.folders or 1)
     universe = pages.select(F.explode(keys).alias("key"))
     blocked, allowed = (FilterCascade(rules.filter(F.col("verdict") == v), universe) for v in ("block", "allow"))
     judged = F.transform(keys, lambda k: F.struct(
         F.length(k).alias("size"), k.alias("key"),
-        F.when(blocked.holds(k, "block"), "block").when(allowed.holds(k, "allow"), "allow").alias("verdict")))
+        F.when(blocked.holds(k, own + "block"), "block").when(allowed.holds(k, own + "allow"), "allow").alias("verdict")))
     best = F.array_max(F.filter(judged, lambda x: x["verdict"].isNotNull()))
-    filters = blocked.columns("block") | allowed.columns("allow")
-    return pages.withColumns(filters).withColumn("_best", best).withColumns({
-        "rule": F.col("_best.key"), "verdict": F.coalesce(F.col("_best.verdict"), F.lit(otherwise)),
-    }).drop("_best", *filters)
+    filters = blocked.columns(own + "block") | allowed.columns(own + "allow")
+    return pages.withColumns(filters).withColumn(own + "best", best).withColumns({
+        "rule": F.col(own + "best.key"), "verdict": F.coalesce(F.col(own + "best.verdict"), F.lit(otherwise)),
+    }).drop(own + "best", *filters)
 
 
 def url_report(pages: DataFrame) -> DataFrame:
