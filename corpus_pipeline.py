@@ -43,9 +43,10 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``round_trip`` tells whether the ids decode to the same bytes."""
     ranks = byte_bpe.read_ranks(byte_bpe.vocabulary_path())
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-    coded = byte_bpe.round_trip(docs.select("doc_id", "lang", "source", "text", digest.alias("digest")), ranks)
+    kept = [c for c in ("doc_id", "lang", "source") if c in docs.columns]
+    coded = byte_bpe.round_trip(docs.select(*kept, "text", digest.alias("digest")), ranks)
     same = F.sha2("decoded", 256) == F.col("digest")
-    return coded.select("doc_id", "lang", "source", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip"))
+    return coded.select(*kept, "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
