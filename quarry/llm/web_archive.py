@@ -122,8 +122,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     odd = cut_lineage(sized.groupBy("file").agg(
         F.count_if((F.col("value") != "") & (F.col("size") != F.col("span"))).alias("wrong"), F.count_if(F.col("value") == "").alias("empty")
     ).filter("wrong > 0 or empty > 1").select("file"))
-    records = pieces.filter("value <> ''").join(odd, "file", "left_anti").select("value")
-    if not odd.isEmpty():
+    records = pieces.filter("value <> ''")
+    if odd.isEmpty():
+        records = records.select("value")
+    else:
+        # File names are few: sent to every task, they leave the payloads where they are.
+        records = records.join(F.broadcast(odd), "file", "left_anti").select("value")
         # Pieces of the other files are numbered once, in a copy: Spark may cut the files elsewhere when it reads them again.
         copy = scratch_path(spark, "archive-pieces")
         sized.join(odd, "file", "left_semi").withColumn("row", F.monotonically_increasing_id()).write.parquet(copy)
