@@ -1,7 +1,7 @@
 """Announce member versions that a newer one closes, while snapshot rows arrive.
 
-Spark keeps the open versions of each member as state, which starts with the open rows of the
-history. A version that arrives closes the one before it; a late one also ends where the next
+The open versions of each member are kept in a folder beside the open rows of the history; a batch
+is joined with those of its own members, so its cost follows the rows, not calls for each member. A version that arrives closes the one before it; a late one also ends where the next
 begins, and a better copy of a known version may change tiers. All closings that change are
 announced with the batch that changes them, so the last announcement of a closing counts.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor
 
@@ -25,7 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: ``source`` is 0 for snapshot rows, which beat history rows (1) of the same start.
 VERSION = "start bigint, source int, name string, tier string, city string"
-CLOSING = "id string, start bigint, next_start bigint, tier string, next_tier string"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -39,7 +38,11 @@ def _rank(version: tuple) -> tuple:
 
 
 class VersionChain(StatefulProcessor):
-    """The versions of one member, one for each start."""
+    """The versions of one member, one for each start, as Spark state.
+
+    It announces the same closings as :func:`changed_closings`, with several calls for each member, so
+    it suits few members. The state store provider must be ``ROCKSDB``.
+    """
 
     def init(self, handle) -> None:
         self.versions = handle.getListState("versions", VERSION)
@@ -88,22 +91,41 @@ def history_closings(history: DataFrame) -> DataFrame:
     return closed.join(following, ["id", "next_start"]).select("id", START, END, "tier", "next_tier")
 
 
-def announce_closings(snapshots: DataFrame, history: DataFrame, path: str) -> DataStreamWriter:
-    """Write the closings that each batch of ``snapshots`` causes to ``path/batch=<n>``.
+def changed_closings(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Closings that ``arrived`` versions cause or change, given all ``known`` versions of their members.
 
-    The first run takes the open rows of ``history`` as known. A repeated batch replaces its own
-    folder. The session's state store provider must be
-    ``ROCKSDB`` when the query starts.
+    Of equal starts the version that :func:`_rank` puts first survives. A closing counts as changed
+    when either of its two versions is new or replaced an older copy.
     """
-    changes = _versions(snapshots, 0).groupBy("id").transformWithStateInPandas(
-        VersionChain(), outputStructType=CLOSING, outputMode="Update", timeMode="None",
-        initialState=_versions(history, 1).groupBy("id"))
+    version = F.struct("source", "name", "tier", "city")
+    rows = known.withColumn("old", F.lit(True)).unionByName(arrived.withColumn("old", F.lit(False)))
+    chain = rows.groupBy("id", "start").agg(F.min(version).alias("now"), F.min(F.when(F.col("old"), version)).alias("before"))
+    chain = chain.select("id", "start", F.col("now.tier").alias("tier"), (~F.col("now").eqNullSafe(F.col("before"))).alias("changed"))
+    following = Window.partitionBy("id").orderBy("start")
+    pairs = chain.select("id", "start", F.lead("start").over(following).alias("next_start"), "tier",
+                         F.lead("tier").over(following).alias("next_tier"), (F.col("changed") | F.lead("changed").over(following)).alias("changed"))
+    return pairs.filter("next_start is not null and changed").drop("changed")
 
-    def write(batch: DataFrame, number: int) -> None:
-        batch.select("id", F.timestamp_micros("start").alias(START), (F.timestamp_micros("next_start") - F.lit(GAP)).alias(END),
-                     "tier", "next_tier").write.mode("overwrite").parquet(f"{path}/batch={number}")
 
-    return changes.writeStream.outputMode("update").foreachBatch(write)
+def announce_closings(snapshots: DataFrame, history: DataFrame, path: str, versions: str) -> DataStreamWriter:
+    """Write the closings that each batch of ``snapshots`` causes to ``path/batch=<n>``.
+
+    The open rows of ``history`` are known from the start, those of earlier batches are kept in the
+    folder ``versions``. Of both, a batch takes the members that it holds, by a join. A repeated batch
+    replaces its own folders and leaves out what later ones stored.
+    """
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        _versions(batch, 0).write.mode("overwrite").parquet(f"{versions}/batch={number}")
+        stored = spark.read.schema(f"id string, {VERSION}, batch long").parquet(versions)
+        arrived = stored.filter(F.col("batch") == number).drop("batch")
+        known = _versions(history, 1).unionByName(stored.filter(F.col("batch") < number).drop("batch"))
+        known = known.join(arrived.select("id").distinct(), "id", "left_semi")
+        changed_closings(known, arrived).select(
+            "id", F.timestamp_micros("start").alias(START), (F.timestamp_micros("next_start") - F.lit(GAP)).alias(END),
+            "tier", "next_tier").write.mode("overwrite").parquet(f"{path}/batch={number}")
+
+    return snapshots.writeStream.foreachBatch(write)
 
 
 def last_announcements(spark: SparkSession, path: str) -> DataFrame:

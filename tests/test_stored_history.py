@@ -12,7 +12,7 @@ import pandas as pd
 from quarry.operators.stored_history import create_history, deliver_snapshot, read_history
 from quarry.plans.members import END, GAP, KEYS, OPEN_END, START
 from quarry.session import scratch_path
-from quarry.streaming.closings import VersionChain
+from quarry.streaming.closings import VersionChain, changed_closings
 
 SCHEMA = "id string, start_dt timestamp, end_dt timestamp, name string, tier string, city string"
 OPEN = dt.datetime(2099, 12, 31)
@@ -78,3 +78,17 @@ def test_late_and_better_versions_are_announced_again():
     assert arrive((20, 0, "n", "silver", None)) == []
     assert arrive((10, 0, "z", "bronze", None), (40, 0, "n", "gold", None)) == [
         ("a", 10, 20, "bronze", "silver"), ("a", 30, 40, None, "gold")]
+
+
+def test_closings_of_a_whole_batch_are_found_by_joins(spark):
+    schema = "id string, start long, source int, name string, tier string, city string"
+    known = [("a", 10, 1, "n", "gold", None), ("a", 20, 1, "n", "silver", None), ("a", 30, 0, "n", None, None), ("b", 1, 1, "n", "gold", None)]
+
+    def arrive(*versions):
+        found = changed_closings(spark.createDataFrame(known, schema), spark.createDataFrame(versions, schema)).collect()
+        return sorted(map(tuple, found))
+
+    assert arrive(known[2]) == []
+    assert arrive(("a", 25, 0, "n", "bronze", None)) == [("a", 20, 25, "silver", "bronze"), ("a", 25, 30, "bronze", None)]
+    assert arrive(("a", 10, 0, "z", "bronze", None), ("b", 5, 0, "n", None, None)) == [
+        ("a", 10, 20, "bronze", "silver"), ("b", 1, 5, "gold", None)]
