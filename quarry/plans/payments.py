@@ -16,7 +16,16 @@ from quarry.functions.parse import decimal_amount, is_blank, name_key, us_date
 from quarry.operators import relational as rel
 from quarry.operators.layout import salted_repartition, size_based_salt, uniform_from_hash
 from quarry.operators.nested import composite_id
-from quarry.sources.files import EXACT_CSV, csv_scan, csv_sink, parquet_sink, partitioned_sink, read_table, spread
+from quarry.sources.files import (
+    EXACT_CSV,
+    csv_scan,
+    csv_sink,
+    open_writers,
+    parquet_sink,
+    partitioned_sink,
+    read_table,
+    spread,
+)
 
 PHYSICIAN = "Physician_Profile_ID"
 DATE = "Date_of_Payment"
@@ -349,9 +358,11 @@ def write_validated(checked: DataFrame, path: str) -> DataFrame:
     """
     spark = checked.sparkSession
     outcome = F.when(F.col("reason").isNull(), "usable").otherwise("quarantined")
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        f"{path}/lines"
-    )
+    # Two outcomes; a task sorts only when it meets as many as the limit.
+    with open_writers(spark, 4):
+        checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+            f"{path}/lines"
+        )
     report = spark.read.parquet(f"{path}/lines").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     report.write.mode("overwrite").parquet(f"{path}/report")
     return spark.read.parquet(f"{path}/report")

@@ -7,7 +7,8 @@ fields; such files can't be split. A caller who knows that a feed has no such li
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -125,6 +126,22 @@ def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], fmt: str = "cs
     df.write.mode("overwrite").partitionBy(*by).format(fmt).options(**options).save(path)
 
 
+@contextmanager
+def open_writers(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep up to ``most`` files open at once.
+
+    By default Spark sorts a task's rows by partition value first, which takes memory, and disk
+    when they don't fit. Here only a task that meets more values than ``most`` sorts what is left.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def json_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON lines; fails by default when the target exists."""
     df.write.json(path, mode=mode)

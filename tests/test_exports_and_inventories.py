@@ -10,6 +10,7 @@ from quarry.operators.relational import classify_upserts
 from quarry.plans import payments, physicians
 from quarry.plans.logs import message_patterns_of_files
 from quarry.plans.sites import field_inventory
+from quarry.sources.files import open_writers
 
 
 def rows(df):
@@ -92,3 +93,14 @@ def test_rebuilt_history_takes_late_rows_and_settles(spark):
             ("b", day(1), day(2), "1"), ("b", day(5), None, "2")]
     assert rows(built) == rows(spark.createDataFrame(want, schema))
     assert rows(scd2_rebuild(built, late, *args)) == rows(built)
+
+
+def test_validated_lines_are_written_without_a_sort(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(setting), []
+    with open_writers(spark, 4):
+        seen.append(spark.conf.get(setting))
+    assert seen == ["4"] and spark.conf.get(setting) == before
+    lines = spark.createDataFrame([(str(i), "bad_date" if i % 3 else None) for i in range(90)], "record_id string, reason string")
+    report = payments.write_validated(lines.coalesce(1), str(tmp_path / "out")).collect()
+    assert {r.reason: r["rows"] for r in report} == {None: 30, "bad_date": 60} and spark.conf.get(setting) == before
