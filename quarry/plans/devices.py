@@ -83,7 +83,7 @@ def device_feed_roundtrip_flatten(spark: SparkSession, folder: str) -> DataFrame
     from quarry.session import scratch_path
 
     path = scratch_path(spark, "device-feed-json")
-    single_file_sink(feed(spark, folder).select("id", "device"), path, fmt="json")
+    single_file_sink(feed(spark, folder).select("id", "device"), path, fmt="json", light=True)
     return parse_devices(spark.read.schema(FEED_SCHEMA).json(path))
 
 

@@ -147,14 +147,17 @@ def json_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.json(path, mode=mode)
 
 
-def single_file_sink(df: DataFrame, path: str, fmt: str = "json") -> None:
+def single_file_sink(df: DataFrame, path: str, fmt: str = "json", light: bool = False) -> None:
     """Overwrite ``path`` with exactly one part file.
 
     ``repartition(1)`` rather than ``coalesce(1)``: the upstream work still runs in
     parallel and only the final write is funnelled through one task. Suited to small
     results and exports; large tables should keep many files.
+
+    With ``light`` (``df`` is a stored table, or little more) the writing task also reads the
+    table: its compressed columns are much smaller than the rows that a shuffle would send.
     """
-    df.repartition(1).write.mode("overwrite").format(fmt).save(path)
+    (df.coalesce(1) if light else df.repartition(1)).write.mode("overwrite").format(fmt).save(path)
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:

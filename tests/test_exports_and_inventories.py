@@ -10,7 +10,7 @@ from quarry.operators.relational import classify_upserts
 from quarry.plans import payments, physicians
 from quarry.plans.logs import message_patterns_of_files
 from quarry.plans.sites import field_inventory
-from quarry.sources.files import open_writers
+from quarry.sources.files import open_writers, single_file_sink
 
 
 def rows(df):
@@ -104,3 +104,15 @@ def test_validated_lines_are_written_without_a_sort(spark, tmp_path):
     lines = spark.createDataFrame([(str(i), "bad_date" if i % 3 else None) for i in range(90)], "record_id string, reason string")
     report = payments.write_validated(lines.coalesce(1), str(tmp_path / "out")).collect()
     assert {r.reason: r["rows"] for r in report} == {None: 30, "bad_date": 60} and spark.conf.get(setting) == before
+
+
+def test_light_export_is_one_file_without_a_shuffle(spark, tmp_path):
+    path, tracker = str(tmp_path / "one"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("light-export", "one file")
+    try:
+        single_file_sink(spark.range(0, 500, 1, 5), path, light=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup("light-export") for s in tracker.getJobInfo(job).stageIds]
+    back = spark.read.json(path)
+    assert len(stages) == 1 and back.count() == 500 and len(back.inputFiles()) == 1
