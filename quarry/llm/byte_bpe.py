@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import hash_spans, mix
+from quarry.llm.words import hash_spans, mix, release_memory
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -147,6 +147,7 @@ def _encoder(docs: DataFrame, ranks: dict[bytes, int], text: str, out: str, patt
     def run(batches):
         known: dict[str, bytes] = memory.value
         for batch in batches:
+            release_memory()
             packed = []
             for value in batch.column(column):
                 words = split.findall(value.as_py() or "")

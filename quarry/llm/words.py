@@ -55,8 +55,18 @@ class Chunk:
         return hash_spans(np.frombuffer(self.data, np.uint8), self.starts, self.ends)
 
 
+def release_memory() -> None:
+    """Give the system back what Arrow keeps of earlier batches.
+
+    A Python worker lives on after its task, and would hold the memory of its largest batches
+    while later tasks, also of other operators, take their own.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def chunks(texts: pa.Array, kind: np.ndarray, lower: bool = False, most: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Split a binary or string Arrow array (null: no words) into chunks with their words."""
+    release_memory()
     values = texts.cast(pa.binary())
     sizes = pc.fill_null(pc.binary_length(values), 0).to_pylist()
     first = 0

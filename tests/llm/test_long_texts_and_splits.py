@@ -5,13 +5,16 @@ All addresses, numbers and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 
 from quarry.llm import personal_data, web_archive
+from quarry.llm.words import PLAIN, chunks
 from quarry.session import scratch_path
 
 IP, CARD, PHONE = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"
@@ -68,3 +71,15 @@ def test_archive_does_not_depend_on_the_number_of_splits(spark):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert sorted(map(tuple, got)) == [(i, html) for i, _, html in rows]
+
+
+def test_memory_of_earlier_batches_is_given_back():
+    def held() -> float:
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    earlier = [pa.array([bytes([i % 250 + 1]) * 100_000]) for i in range(2_000)]
+    del earlier
+    before = held()
+    assert [len(c) for c in chunks(pa.array(["two words"]), PLAIN)] == [1]
+    assert held() < before - 50
