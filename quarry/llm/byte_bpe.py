@@ -2,8 +2,9 @@
 
 A text is split into pre-tokens by a pattern. Most pre-tokens are vocabulary entries and are
 resolved as a whole through a minimal perfect hash: one slot for each entry, no empty ones, and a
-comparison that rejects strangers. The others are merged from single bytes: neighbouring parts
-form a linked list, and a heap gives the pair of lowest rank until no pair is left.
+comparison that rejects strangers. The others are merged from single bytes, always the pair of
+lowest rank, until no pair is left: short ones many at a time, as rows of a matrix, and each long
+one by itself, with its parts in a linked list and its pairs in a heap.
 
 Token ids are kept as packed little-endian 32-bit integers.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -26,6 +28,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Pre-tokens whose ids a Python worker remembers, from one task to the next.
 REMEMBERED = 150_000
+#: Characters of text whose pre-tokens are looked up together.
+GROUP_CHARS = 1_000_000
+#: Longest pre-token, in bytes, that is merged together with others.
+SHORT = 64
+
+_NONE = 1 << 62
 
 _U = np.uint64
 
@@ -91,6 +99,48 @@ class ByteBPE:
         self.ranks, self.tokens = ranks, list(ranks)
         self.ids = [_packed((rank,)) for rank in ranks.values()]
         self.whole = PerfectHash(self.tokens)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        # Every pair of entries that makes up a third; the last one is no pair, and ends each search.
+        pairs = {
+            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+            for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
+        }
+        self.pairs = np.array([*sorted(pairs), _NONE])
+        self.joined = np.array([*(pairs[p] for p in sorted(pairs)), _NONE])
+        self.double = self._join(self.single[:, None], self.single)
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the entries that pairs of ids make up, or ``_NONE``. An id of -1 is no entry."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.joined[at], _NONE)
+
+    def merge_short(self, words: list[bytes], width: int) -> list[bytes]:
+        """Packed ids of pre-tokens of at most ``width`` bytes, merged as in ``merge``."""
+        columns = np.arange(width + 1)
+        data = np.frombuffer(b"".join(w.ljust(width + 1, b"\0") for w in words), np.uint8).reshape(-1, width + 1)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ids = np.where(columns < sizes[:, None], self.single[data], -1)
+        done, left = ids.copy(), np.arange(len(words))
+        ranks = np.full(ids.shape, _NONE)
+        ranks[:, :-1] = np.where(ids[:, 1:] >= 0, self.double[data[:, :-1], data[:, 1:]], _NONE)
+        while len(left):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(left)), at]
+            more = best < _NONE
+            done[left[~more]] = ids[~more]
+            left, ids, ranks, at, best = left[more], ids[more], ranks[more], at[more], best[more]
+            # The joined pair takes its first part's column, and what follows moves up by one.
+            source = np.minimum(columns + (columns > at[:, None]), width)
+            ids, ranks = np.take_along_axis(ids, source, 1), np.take_along_axis(ranks, source, 1)
+            row = np.arange(len(left))
+            ids[row, at] = best
+            ranks[row, at] = self._join(best, ids[row, at + 1])
+            row, at, best = row[at > 0], at[at > 0], best[at > 0]
+            ranks[row, at - 1] = self._join(ids[row, at - 1], best)
+        packed = done[done >= 0].astype("<u4").tobytes()
+        ends = (4 * np.cumsum((done >= 0).sum(axis=1))).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Ids of one pre-token: join the pair of lowest rank, leftmost first, while there is one."""
@@ -119,15 +169,21 @@ class ByteBPE:
     def lookup(self, words: list[str]) -> dict[str, bytes]:
         """Packed ids of distinct pre-tokens."""
         keys = [w.encode() for w in words]
-        tokens, ids = self.tokens, self.ids
-        return {
-            word: ids[place] if tokens[place] == key else _packed(self.merge(key))
-            for word, key, place in zip(words, keys, self.whole.find(keys) if keys else (), strict=True)
-        }
+        found, short = {}, {}
+        for word, key, place in zip(words, keys, self.whole.find(keys) if keys else (), strict=True):
+            if self.tokens[place] == key:
+                found[word] = self.ids[place]
+            elif len(key) > SHORT:
+                found[word] = _packed(self.merge(key))
+            else:
+                short.setdefault(1 << (len(key) - 1).bit_length(), {})[word] = key
+        for width, group in short.items():
+            found.update(zip(group, self.merge_short(list(group.values()), width), strict=True))
+        return found
 
 
 class _Found(dict):
-    """A text's own pre-tokens, before those that the worker remembers."""
+    """Pre-tokens of some texts, before those that the worker remembers."""
 
     def __init__(self, found: dict, known: dict):
         super().__init__(found)
@@ -137,6 +193,19 @@ class _Found(dict):
         return self.known[word]
 
 
+def _grouped(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order (null: empty), in lists of about ``GROUP_CHARS`` characters or one longer text."""
+    group, size = [], 0
+    for value in texts:
+        text = value.as_py() or ""
+        if group and size + len(text) > GROUP_CHARS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    yield group
+
+
 def _encoder(docs: DataFrame, ranks: dict[bytes, int], text: str, out: str, pattern: str):
     """A function that appends the token ids ``out`` to Arrow batches of ``docs``."""
     bpe, split = ByteBPE(ranks), regex.compile(pattern)
@@ -149,16 +218,16 @@ def _encoder(docs: DataFrame, ranks: dict[bytes, int], text: str, out: str, patt
         for batch in batches:
             release_memory()
             packed = []
-            for value in batch.column(column):
-                words = split.findall(value.as_py() or "")
+            for texts in _grouped(batch.column(column)):
+                split_texts = [split.findall(text) for text in texts]
                 ids = known
-                if new := set(words).difference(known):
+                if new := set().union(*split_texts).difference(known):
                     found = bpe.lookup(list(new))
                     if len(known) < REMEMBERED:
                         known.update(found)
                     else:
                         ids = _Found(found, known)
-                packed.append(b"".join(map(ids.__getitem__, words)))
+                packed += [b"".join(map(ids.__getitem__, words)) for words in split_texts]
             yield batch.append_column(out, pa.array(packed, pa.binary()))
 
     return run

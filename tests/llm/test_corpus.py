@@ -144,6 +144,17 @@ def test_byte_bpe_equals_library_and_round_trips(spark, texts):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_short_pre_tokens_are_merged_together(monkeypatch):
+    ranks = byte_bpe.read_ranks(byte_bpe.vocabulary_path())
+    bpe, pick = byte_bpe.ByteBPE(ranks), random.Random(3)
+    words = {"".join(pick.choices("aehnst \u00e9\u4f60", k=pick.randint(1, 90))) for _ in range(2000)} | {"a" * n for n in range(1, 70)}
+    one_by_one = {w: byte_bpe._packed(bpe.merge(w.encode())) for w in words}
+    merge, alone = bpe.merge, []
+    monkeypatch.setattr(bpe, "merge", lambda word: alone.append(len(word)) or merge(word))
+    assert bpe.lookup(list(words)) == one_by_one
+    assert alone and min(alone) > byte_bpe.SHORT
+
+
 def test_personal_data_is_found_and_masked(spark):
     rows = [(1, "mail a.b@c.de, +1 (564) 555-4526 or 1 564 555 4526; 1.2.3.4 not 1.2.3.999"),
             (2, "card 4111 1111 1111 1111, order 4111 1111 1111 1112"), (3, None), (4, "a@b é@c.d")]
