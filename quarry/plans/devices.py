@@ -46,8 +46,13 @@ def payload_fields() -> list[F.Column]:
 
 def parse_devices(feed: DataFrame, text: str = "device") -> DataFrame:
     """``id`` plus the ten payload fields; a text that is not one complete JSON object gives
-    all ten fields null."""
-    return with_payload(feed, text).select("id", *payload_fields())
+    all ten fields null.
+
+    The payload passes through a one-element array. Otherwise Spark moves a caller's filter on the
+    fields before the parsing, and parses each text again for every field that the filter names.
+    """
+    parsed = with_payload(feed, text).select("id", F.inline(F.array(F.struct("__ok", "__p"))))
+    return parsed.select("id", *payload_fields())
 
 
 def parse_failure(text: str = "device") -> F.Column:

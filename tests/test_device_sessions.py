@@ -9,7 +9,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from quarry.plans.devices import FEED_SCHEMA
+from quarry.plans.devices import FEED_SCHEMA, parse_devices
 from quarry.session import scratch_path
 from quarry.streaming.core import file_stream, run_available
 from quarry.streaming.feeds import device_session_stream
@@ -37,3 +37,14 @@ def test_periods_of_readings(spark):
     seconds = [(F.unix_seconds(c) - start).alias(c) for c in ("first_time", "last_time")]
     assert sorted(map(tuple, out.select("device_id", *seconds, "readings", "min_battery").collect()), key=str) == [
         (1, 0, DAY, 2, 5), (2, 0, 0, 1, None), (2, DAY + 1, DAY + 1, 1, 7), (3, DAY, 2 * DAY + 20_000, 3, 2)]
+
+
+def test_a_filter_on_fields_does_not_parse_again(spark, capsys):
+    feed = spark.createDataFrame([(1, '{"device_id": 1, "timestamp": 5}')], FEED_SCHEMA)
+    parsed = parse_devices(feed)
+
+    def parsers(df):
+        df.explain()
+        return capsys.readouterr().out.count("from_json")
+
+    assert parsers(parsed.filter("device_id IS NOT NULL AND timestamp IS NOT NULL")) == parsers(parsed) > 0
