@@ -17,14 +17,16 @@ from quarry.operators.relational import join_group_size
 
 
 def salted_repartition(df: DataFrame, n: int, keys: Sequence[str], salts: int = 8, seed: int = 0) -> DataFrame:
-    """Hash-partition on the keys plus a salt in ``[0, salts)``, into ``n`` partitions.
+    """Spread each key's rows evenly over ``salts`` of ``n`` partitions, or over all if there are fewer.
 
     Each key lands in at most ``salts`` partitions, so a later ``partitionBy`` write gives
-    at most ``salts`` files per key while a hot key is written by several tasks. The salt
-    is a hash of the whole row (not ``rand``), so a retried task places rows the same way.
+    at most ``salts`` files per key while a hot key is written by several tasks. They are neighbours,
+    so no two shares of a key meet in one task. The salt is a hash of the whole row (not ``rand``),
+    so a retried task places rows the same way.
     """
     salt = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(salts))
-    return df.repartition(n, *[F.col(k) for k in keys], salt)
+    first = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n))
+    return df.repartitionById(n, F.pmod(first + salt, F.lit(n)).cast("int"))
 
 
 def uniform_from_hash(seed: int, *cols: str | Column) -> Column:

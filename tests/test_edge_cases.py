@@ -175,6 +175,12 @@ def test_salted_repartition_caps_files_per_key(spark, tmp_path):
     assert spark.read.parquet(out).count() == 2000
 
 
+def test_salted_repartition_spreads_every_key_over_all_its_partitions(spark):
+    df = spark.range(4000).select((F.col("id") % 20).alias("k"), "id")
+    placed = salted_repartition(df, 16, ["k"], salts=4).select("k", F.spark_partition_id().alias("part")).distinct()
+    assert {r["count"] for r in placed.groupBy("k").count().collect()} == {4}
+
+
 def test_profile_worked_case(spark):
     df = spark.createDataFrame([(1,), (2,), (4,), (9,), (None,)], "x int")
     r = column_profile(df, ["x"]).first()
