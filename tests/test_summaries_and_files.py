@@ -110,6 +110,19 @@ def test_compacted_files_hold_every_value(spark):
         assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_compaction_keeps_neighbours_together(spark):
+    source, target = scratch_path(spark, "test-neighbours"), scratch_path(spark, "test-neighbours-compact")
+    # The lines of the later files are ten times as long, and the new files are of one size all the same.
+    rows = spark.range(12_000).selectExpr("id div 300 AS day", "repeat('x', if(id < 6000, 10, 100)) AS a", "id")
+    rows.repartition(4, "day").write.options(**EXACT_CSV).partitionBy("day").csv(source)
+    files = compact_csv(spark, source, target, "a string, id int", "\\N", file_bytes=70_000).collect()
+    assert sum(r["rows"] for r in files) == 12_000 and len(files) == 10
+    assert max(r.bytes for r in files) < 1.1 * min(r.bytes for r in files)
+    back = spark.read.schema("a string, id int").options(multiLine=True, **EXACT_CSV).csv(target)
+    spread = back.groupBy(F.expr("id div 300")).agg(F.countDistinct("_metadata.file_name").alias("files")).collect()
+    assert len(spread) == 40 and max(r.files for r in spread) <= 2
+
+
 def test_database_ranges_hold_each_row_once(spark):
     draw = random.Random(4)
     keys = ["100"] * 900 + [None] * 40 + [f"{draw.randrange(2000)}" for _ in range(1500)] + ["it's", "ß", "", "1'"]
